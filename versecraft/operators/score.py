@@ -32,8 +32,13 @@ def score_vectors(
     prob_col: str = "probabilities",
     label_col: str = "predicted_label",
 ) -> DataFrame:
-    """Add class probabilities (label order) and the predicted label (ties to the smaller id)."""
-    w = weights_value(weights)
+    """Add class probabilities (label order) and the predicted label (ties to the smaller id).
+
+    Also adds ``class_ids``, the label id of each probability.
+    """
+    out = df.withColumn("_w", weights_value(weights))
+    w = F.col("_w")
     z = F.transform(w, lambda r: r["intercept"] + dot(r["coefficients"], F.col(vector_col)))
-    out = df.withColumn(prob_col, softmax(z))
-    return out.withColumn(label_col, F.get(w, argmax(F.col(prob_col)))["label_id"].cast("int"))
+    out = out.withColumn(prob_col, softmax(z))
+    out = out.withColumn(label_col, F.get(w, argmax(F.col(prob_col)))["label_id"].cast("int"))
+    return out.withColumn("class_ids", F.transform(w, lambda r: r["label_id"])).drop("_w")
