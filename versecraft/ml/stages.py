@@ -20,6 +20,7 @@ from versecraft.functions import labels as L
 from versecraft.functions import text as T
 from versecraft.functions.stem import stem_tokens
 from versecraft.operators.prepare import english_stop_words
+from versecraft.session import ship_package
 
 
 class TextStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -79,6 +80,10 @@ class Stemmer(TextStage):
     def expression(self, c):
         return stem_tokens(c)
 
+    def _transform(self, df: DataFrame) -> DataFrame:
+        ship_package(df.sparkSession)
+        return super()._transform(df)
+
 
 class _HasLabels(Params):
     labels = Param(

@@ -28,21 +28,32 @@ def confusion(scored: DataFrame, label_col: str = "label_id", pred_col: str = "p
 def per_class(confusion_table: DataFrame, labels: DataFrame) -> DataFrame:
     """Support, predicted, true positives, precision, recall and F1 for every label of ``labels``.
 
-    ``confusion_table`` is at most classes x classes rows, so the per-class
-    sums are small aggregates joined to the label set.
+    Each confusion cell counts once towards its true label (support) and once
+    towards its predicted label, so one aggregate over the cells gives all
+    three counts; the confusion table is computed once.
     """
-    support = confusion_table.groupBy("label_id").agg(F.sum("n_rows").alias("support"))
-    predicted = confusion_table.groupBy(F.col("predicted_label").alias("label_id")).agg(
-        F.sum("n_rows").alias("predicted")
+    sides = F.array(
+        F.struct(
+            F.col("label_id").alias("id"), F.col("n_rows").alias("support"), F.lit(0).cast("bigint").alias("predicted"),
+            F.when(F.col("label_id") == F.col("predicted_label"), F.col("n_rows")).otherwise(0).alias("tp"),
+        ),
+        F.struct(
+            F.col("predicted_label").alias("id"), F.lit(0).cast("bigint").alias("support"),
+            F.col("n_rows").alias("predicted"), F.lit(0).cast("bigint").alias("tp"),
+        ),
     )
-    tp = confusion_table.filter(F.col("label_id") == F.col("predicted_label")).select(
-        "label_id", F.col("n_rows").alias("true_positives")
+    per_id = (
+        confusion_table.select(F.explode(sides).alias("s"))
+        .groupBy(F.col("s.id").alias("label_id"))
+        .agg(
+            F.sum("s.support").alias("support"),
+            F.sum("s.predicted").alias("predicted"),
+            F.sum("s.tp").alias("true_positives"),
+        )
     )
     out = (
         labels.select("label_id", "genre")
-        .join(support, "label_id", "left")
-        .join(predicted, "label_id", "left")
-        .join(tp, "label_id", "left")
+        .join(per_id, "label_id", "left")
         .fillna(0, ["support", "predicted", "true_positives"])
     )
     p = F.when(F.col("predicted") > 0, F.col("true_positives") / F.col("predicted"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from versecraft.functions import text as T
 from versecraft.functions.stem import stem_tokens
+from versecraft.session import ship_package
 
 
 def english_stop_words() -> list[str]:
@@ -35,6 +36,7 @@ def remove_stop_words(
 
 
 def stem_texts(df: DataFrame, in_col: str = "filtered", out_col: str = "stems") -> DataFrame:
+    ship_package(df.sparkSession)
     return df.withColumn(out_col, stem_tokens(in_col))
 
 
@@ -46,6 +48,7 @@ def prepare_stems(
     keep_steps: bool = False,
 ) -> DataFrame:
     """Cleanse -> tokenize -> remove stop words -> stem, dropping rows without text."""
+    ship_package(df.sparkSession)
     out = cleanse_texts(df, text_col, "_cleaned")
     out = tokenize_texts(out, "_cleaned", "_tokens")
     out = remove_stop_words(out, "_tokens", "_filtered", stop_words)

@@ -50,8 +50,7 @@ def ship_package(spark: SparkSession) -> str:
     import versecraft
 
     sc = spark.sparkContext
-    marker = "spark.versecraft.shipped"
-    shipped = sc.getConf().get(marker, None) or getattr(sc, "_versecraft_archive", None)
+    shipped = _SHIPPED.get(id(sc))
     if shipped:
         return shipped
     root = os.path.dirname(os.path.abspath(versecraft.__file__))
@@ -64,5 +63,8 @@ def ship_package(spark: SparkSession) -> str:
                     full = os.path.join(base, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
-    sc._versecraft_archive = archive
+    _SHIPPED[id(sc)] = archive
     return archive
+
+
+_SHIPPED: dict[int, str] = {}
