@@ -39,6 +39,7 @@ def score_vectors(
     out = df.withColumn("_w", weights_value(weights))
     w = F.col("_w")
     z = F.transform(w, lambda r: r["intercept"] + dot(r["coefficients"], F.col(vector_col)))
-    out = out.withColumn(prob_col, softmax(z))
+    # Logits get their own column so the optimizer keeps them computed once per row.
+    out = out.withColumn("_z", z).withColumn(prob_col, softmax(F.col("_z"))).drop("_z")
     out = out.withColumn(label_col, F.get(w, argmax(F.col(prob_col)))["label_id"].cast("int"))
     return out.withColumn("class_ids", F.transform(w, lambda r: r["label_id"])).drop("_w")
