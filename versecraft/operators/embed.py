@@ -25,11 +25,15 @@ def vector_dims(vectors: DataFrame, vector_col: str = "vector") -> int:
     return int(vectors.select(F.max(F.size(vector_col))).first()[0] or 0)
 
 
-def vocabulary_side(
-    vectors: DataFrame, dims: int, word_col: str, vector_col: str, limit: int
-) -> DataFrame:
+def vocabulary_stats(vectors: DataFrame, vector_col: str = "vector") -> tuple[int, int]:
+    """(words, width) of a word-vector table, in one pass."""
+    row = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("d")).first()
+    return int(row["n"]), int(row["d"] or 0)
+
+
+def vocabulary_side(vectors: DataFrame, words: int, dims: int, word_col: str, vector_col: str, limit: int) -> DataFrame:
+    """The vocabulary as a join side, broadcast only when its size is within ``limit``."""
     vocab = vectors.select(F.col(word_col).alias("_word"), F.col(vector_col).alias("_vec"))
-    words = vocab.count()
     if words * (dims * 4 + 64) <= limit:
         return F.broadcast(vocab)
     return vocab
@@ -52,8 +56,9 @@ def embed_tokens(
     ``key_col`` must identify rows uniquely; keep ``carry`` to small columns, as
     they travel with every token.
     """
-    d = dims if dims is not None else vector_dims(vectors, vector_col)
-    vocab = vocabulary_side(vectors, d, word_col, vector_col, broadcast_limit_bytes)
+    words, width = vocabulary_stats(vectors, vector_col)
+    d = dims if dims is not None else width
+    vocab = vocabulary_side(vectors, words, d, word_col, vector_col, broadcast_limit_bytes)
     toks = df.select(key_col, *carry, F.posexplode_outer(tokens_col).alias("_pos", "_word"))
     joined = toks.join(vocab, on="_word", how="left")
     sums = [F.sum(F.col("_vec")[i].cast("double")).alias(f"_s{i}") for i in range(d)]

@@ -15,6 +15,19 @@ from versecraft.functions.stem import stem_tokens
 from versecraft.session import ship_package
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a narrow input over the cluster before per-row Python work.
+
+    A small table stored as one file scans as one partition, which would run
+    the whole UDF in one task.  Inputs with at least as many partitions as the
+    cluster has cores are left alone, so large scans never pay for a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
+
+
 def english_stop_words() -> list[str]:
     """The default English stop-word list that ships with Spark MLlib (181 words)."""
     return list(StopWordsRemover.loadDefaultStopWords("english"))
@@ -49,7 +62,7 @@ def prepare_stems(
 ) -> DataFrame:
     """Cleanse -> tokenize -> remove stop words -> stem, dropping rows without text."""
     ship_package(df.sparkSession)
-    out = cleanse_texts(df, text_col, "_cleaned")
+    out = cleanse_texts(spread(df), text_col, "_cleaned")
     out = tokenize_texts(out, "_cleaned", "_tokens")
     out = remove_stop_words(out, "_tokens", "_filtered", stop_words)
     out = stem_texts(out, "_filtered", out_col)

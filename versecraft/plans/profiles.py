@@ -63,13 +63,23 @@ def token_totals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stems_per_genre(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent stems of each label, with how many rows contain them."""
-    stems = corpus_stems(spark, data_dir)
-    tokens = stems.select("_row", "label_id", F.explode("stems").alias("stem")).filter(
-        F.col("stem") != F.lit("")
-    )
-    per_row = tokens.groupBy("label_id", "stem", "_row").agg(F.count(F.lit(1)).alias("n"))
-    per_stem = per_row.groupBy("label_id", "stem").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents")
+    stems = corpus_stems(spark, data_dir).select(
+        "label_id", F.filter("stems", lambda t: t != F.lit("")).alias("stems")
+    )
+    # One generator per row emits each token once as an occurrence and each
+    # distinct token once more as a document hit, so a single grouped
+    # aggregate (combined map-side) gives both counts.
+    marks = F.concat(
+        F.transform("stems", lambda t: F.struct(t.alias("stem"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(
+            F.array_distinct("stems"),
+            lambda t: F.struct(t.alias("stem"), F.lit(0).alias("occ"), F.lit(1).alias("doc")),
+        ),
+    )
+    per_stem = (
+        stems.select("label_id", F.explode(marks).alias("m"))
+        .groupBy("label_id", F.col("m.stem").alias("stem"))
+        .agg(F.sum("m.occ").alias("occurrences"), F.sum("m.doc").alias("documents"))
     )
     w = Window.partitionBy("label_id").orderBy(F.desc("occurrences"), F.asc("stem"))
     ranked = per_stem.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
