@@ -219,3 +219,22 @@ def test_csv_round_trip(spark, tmp_path):
         [('say "hi", ok', "l1\nl2", 2001), (None, "NA", None), (None, "  padded  ", 1999), ("a\r\nb", "x,y", 5)], key=repr
     )
     assert [tuple(r) for r in back] == expected
+
+
+def test_lookup_store_merges_batches_idempotently(spark, tmp_path):
+    import datetime as dt
+
+    from versecraft.sources.lookup_store import merge_lookups
+
+    d = dt.datetime
+    rows = [
+        (1, "A", "x", "old", d(2026, 1, 1)), (2, "A", "x", "new", d(2026, 1, 2)),
+        (3, "B", "y", "b", d(2026, 1, 1)), (4, "A", "x", "newest", d(2026, 1, 3)),
+    ]
+    schema = "lookup_id BIGINT, artist_name STRING, track_name STRING, lyrics STRING, fetched_at TIMESTAMP"
+    df = spark.createDataFrame(rows, schema)
+    store = job_dir(spark, str(tmp_path), "store")
+    merge_lookups(spark, store, df.filter("lookup_id <= 2"))
+    merge_lookups(spark, store, df)
+    final = merge_lookups(spark, store, df)
+    assert sorted(final.collect()) == sorted(latest_lookups(df).collect())

@@ -26,6 +26,7 @@ from versecraft.operators.search import invalid_hits, parse_pages
 from versecraft.plans.common import table
 from versecraft.session import job_dir
 from versecraft.sources.csv import read_corpus_csv, write_corpus_csv
+from versecraft.sources.lookup_store import merge_lookups
 
 HITS_PER_RUN = 200
 
@@ -36,8 +37,12 @@ def flatten_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected pages and items with their reason."""
-    return invalid_hits(table(spark, data_dir, "search_pages"))
+    """Rejected pages and items with their reason, written beside the accepted hits."""
+    pages = table(spark, data_dir, "search_pages")
+    out = job_dir(spark, data_dir, "collection")
+    _flatten(pages).write.mode("overwrite").parquet(f"{out}/hits")
+    invalid_hits(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def first_hits_per_search(spark: SparkSession, data_dir: str, n: int = HITS_PER_RUN) -> DataFrame:
@@ -54,8 +59,9 @@ def parse_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_lookup_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current text lookup per exact (artist, title), as an upserted lookup table."""
-    return latest_lookups(table(spark, data_dir, "lyric_texts"))
+    """The current text lookup per exact (artist, title), merged into the stored lookup table."""
+    store = job_dir(spark, data_dir, "lookup_store")
+    return merge_lookups(spark, store, table(spark, data_dir, "lyric_texts"))
 
 
 def attach_lookup_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:

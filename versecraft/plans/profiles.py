@@ -17,6 +17,7 @@ from versecraft.functions import text as T
 from versecraft.operators.embed import embed_tokens
 from versecraft.operators.prepare import cleanse_texts, english_stop_words, tokenize_texts
 from versecraft.operators.search import first_hits
+from versecraft.operators.split import is_train
 from versecraft.plans.common import corpus_rows, corpus_stems, label_set, table
 
 
@@ -220,3 +221,35 @@ def word_vector_vocabulary(spark: SparkSession, data_dir: str, min_count: int =
         F.count(F.lit(1)).alias("occurrences")
     )
     return counts.filter(F.col("occurrences") >= min_count)
+
+
+def split_text_leakage(spark: SparkSession, data_dir: str, ratio: float = 0.8, seed: int = 42) -> DataFrame:
+    """Per label, held-out rows whose exact text also occurs on the training side.
+
+    Repeated texts that straddle the split let a model score well by memory; this
+    measures how much of the held-out accuracy could come from that.  Candidates
+    are found by a 32-byte digest; only their texts are compared exactly.
+    """
+    labels = label_set(spark, data_dir)
+    rows = (
+        table(spark, data_dir, "base_corpus")
+        .filter(F.col("lyrics").isNotNull())
+        .select("row_no", labels.encode("genre").alias("label_id"), "lyrics", F.sha2("lyrics", 256).alias("_d"))
+        .withColumn("_train", is_train("row_no", ratio, seed))
+    )
+    train = rows.filter("_train").select("_d", "lyrics")
+    test = rows.filter(~F.col("_train"))
+    candidates = test.join(train.select("_d").distinct(), "_d", "left_semi")
+    train_texts = train.join(candidates.select("_d").distinct(), "_d", "left_semi").distinct()
+    leaked = candidates.join(train_texts, ["_d", "lyrics"], "left_semi").select(
+        "label_id", F.lit(1).alias("_leaked")
+    )
+    per_label = test.groupBy("label_id").agg(F.count(F.lit(1)).alias("test_rows"))
+    leaks = leaked.groupBy("label_id").agg(F.count(F.lit(1)).alias("leaked_rows"))
+    out = per_label.join(leaks, "label_id", "left").fillna(0, ["leaked_rows"])
+    return out.select(
+        "label_id",
+        F.col("test_rows").cast("bigint"),
+        F.col("leaked_rows").cast("bigint"),
+        (F.col("leaked_rows") / F.col("test_rows")).alias("leaked_share"),
+    )
