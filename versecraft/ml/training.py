@@ -8,10 +8,17 @@ Text preparation runs once on the training rows and is persisted; only the
 stateful stages (Word2Vec and the learner) are fitted inside each fold, so word
 vectors never see the fold they are scored on.  Folds and the train/test split
 come from key hashes, so they do not depend on partitioning.
+
+Cross-validation fits the MLlib pipeline once per (grid point, fold) with the
+point's parameter map, records rows scored and accuracy of the held-out fold,
+and drops the fold model; the point with the best mean accuracy (ties to the
+first) is refitted on all training rows.  Fits of different folds and points
+can run concurrently (``parallelism``), as MLlib's own tuning does.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -25,9 +32,8 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +57,7 @@ class TrainConfig:
     seed: int = 42
     train_ratio: float = 0.8
     num_folds: int = 5
-    parallelism: int = 1
+    parallelism: int = 4
     learner: str = "logistic_regression"
 
     def with_(self, **kw) -> "TrainConfig":
@@ -132,6 +138,20 @@ def grid_rows(grid: list[dict], w2v_size_default: int) -> list[tuple]:
     return out
 
 
+def fold_score(estimator: Pipeline, params: dict, prepared: DataFrame, fold: int) -> tuple[int, float]:
+    """Fit on every fold but ``fold``, score ``fold``: (rows scored, accuracy).
+
+    The fold model is dropped once scored, so the driver holds one fitted
+    Word2Vec model per running fit, not one per fold and grid point.
+    """
+    model = estimator.fit(prepared.filter(F.col("fold") != fold), params)
+    held = model.transform(prepared.filter(F.col("fold") == fold))
+    row = held.agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
+    ).first()
+    return int(row["n"]), float(row["acc"]) if row["n"] else 0.0
+
+
 def train_and_evaluate(
     spark: SparkSession, corpus: DataFrame, labels: list[str], cfg: TrainConfig = TrainConfig()
 ) -> TrainingResult:
@@ -150,40 +170,26 @@ def train_and_evaluate(
     try:
         w2v, clf = word2vec(cfg), learner(cfg)
         grid = param_grid(w2v, clf, cfg)
-        evaluator = MulticlassClassificationEvaluator(
-            labelCol="label", predictionCol="prediction", metricName="accuracy"
-        )
-        cv = CrossValidator(
-            estimator=Pipeline(stages=[w2v, clf]), estimatorParamMaps=grid, evaluator=evaluator,
-            numFolds=cfg.num_folds, foldCol="fold", seed=cfg.seed, parallelism=cfg.parallelism,
-            collectSubModels=True,
-        )
-        cv_model = cv.fit(prepared)
-
-        scored_folds = None
-        for f, per_point in enumerate(cv_model.subModels):
-            held = prepared.filter(F.col("fold") == f)
-            for g, sub in enumerate(per_point):
-                part = sub.transform(held).select(
-                    F.lit(g).alias("grid_index"), F.lit(f).alias("fold"),
-                    (F.col("label") == F.col("prediction")).cast("double").alias("correct"),
-                )
-                scored_folds = part if scored_folds is None else scored_folds.unionByName(part)
-        fold_metrics = scored_folds.groupBy("grid_index", "fold").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.avg("correct").alias("accuracy")
-        )
-        fold_metrics = spark.createDataFrame(fold_metrics.collect(), fold_metrics.schema)
-
-        best = cv_model.bestModel
+        estimator = Pipeline(stages=[w2v, clf])
+        tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
+        with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
+            scores = list(pool.map(lambda t: fold_score(estimator, grid[t[0]], prepared, t[1]), tasks))
+        fold_rows = [(g, f, n, acc) for (g, f), (n, acc) in zip(tasks, scores)]
+        fold_metrics = spark.createDataFrame(fold_rows, "grid_index INT, fold INT, n_rows BIGINT, accuracy DOUBLE")
+        avg_metrics = [
+            sum(acc for (g, _), (_, acc) in zip(tasks, scores) if g == i) / cfg.num_folds for i in range(len(grid))
+        ]
+        best_index = max(range(len(grid)), key=lambda i: (avg_metrics[i], -i))
+        best = estimator.fit(prepared, grid[best_index])
         model = PipelineModel(stages=list(prep.stages) + list(best.stages) + [GenreDecoder(labels=labels)])
         test_scores = model.transform(test).agg(
             F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
         ).first()
-        train_rows = prepared.count()
+        train_rows = sum(n for (g, _), (n, _) in zip(tasks, scores) if g == 0)
     finally:
         prepared.unpersist()
     return TrainingResult(
-        model=model, grid=grid, fold_metrics=fold_metrics, avg_metrics=list(cv_model.avgMetrics),
+        model=model, grid=grid, fold_metrics=fold_metrics, avg_metrics=avg_metrics,
         test_accuracy=float(test_scores["acc"]) if test_scores["n"] else None,
         test_rows=int(test_scores["n"]), train_rows=int(train_rows), cfg=cfg,
     )
