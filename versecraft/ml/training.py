@@ -25,11 +25,9 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     LogisticRegression,
     LogisticRegressionModel,
     MultilayerPerceptronClassifier,
-    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -72,11 +70,15 @@ def word2vec(cfg: TrainConfig) -> Word2Vec:
     )
 
 
-LEARNERS = ("logistic_regression", "random_forest", "decision_tree", "linear_svc", "perceptron")
+LEARNERS = ("logistic_regression", "random_forest", "decision_tree", "perceptron")
 
 
-def learner(cfg: TrainConfig):
-    """The last stage: any MLlib multiclass classifier on ``features`` / ``label``."""
+def learner(cfg: TrainConfig, n_classes: int = 9):
+    """The last stage: an MLlib multiclass classifier on ``features`` / ``label``.
+
+    ``n_classes`` sizes the perceptron's output layer; the other learners read
+    the number of classes from the labels.
+    """
     common = dict(featuresCol="features", labelCol="label", predictionCol="prediction")
     name = cfg.learner
     if name == "logistic_regression":
@@ -87,11 +89,9 @@ def learner(cfg: TrainConfig):
         return RandomForestClassifier(numTrees=100, maxDepth=8, seed=cfg.seed, **common)
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=10, seed=cfg.seed, **common)
-    if name == "linear_svc":
-        return OneVsRest(classifier=LinearSVC(regParam=cfg.reg_params[0], maxIter=cfg.max_iters[0]), **common)
     if name == "perceptron":
         return MultilayerPerceptronClassifier(
-            layers=[cfg.vector_sizes[0], 64, 9], maxIter=cfg.max_iters[0], seed=cfg.seed, **common
+            layers=[cfg.vector_sizes[0], 64, n_classes], maxIter=cfg.max_iters[0], seed=cfg.seed, **common
         )
     raise ValueError(f"unknown learner {name!r}; choose one of {LEARNERS}")
 
@@ -107,7 +107,7 @@ def build_pipeline(labels: list[str], cfg: TrainConfig = TrainConfig(), classifi
     """All stages in order: encode, cleanse, tokenize, stop words, stem, Word2Vec, learner, decode."""
     return Pipeline(
         stages=preparation_stages(labels)
-        + [word2vec(cfg), classifier or learner(cfg), GenreDecoder(labels=labels)]
+        + [word2vec(cfg), classifier or learner(cfg, len(labels)), GenreDecoder(labels=labels)]
     )
 
 
@@ -168,7 +168,7 @@ def train_and_evaluate(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        w2v, clf = word2vec(cfg), learner(cfg)
+        w2v, clf = word2vec(cfg), learner(cfg, len(labels))
         grid = param_grid(w2v, clf, cfg)
         estimator = Pipeline(stages=[w2v, clf])
         tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
