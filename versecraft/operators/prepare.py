@@ -18,12 +18,14 @@ from versecraft.session import ship_package
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a narrow input over the cluster before per-row Python work.
 
-    A small table stored as one file scans as one partition, which would run
-    the whole UDF in one task.  Inputs with at least as many partitions as the
-    cluster has cores are left alone, so large scans never pay for a shuffle.
+    A small table stored as one file scans as one partition, and a small
+    shuffle is coalesced to one, either of which would run the whole UDF in
+    one task.  The decision uses the files behind the plan (metadata only,
+    nothing runs): inputs of at least as many files as the cluster has cores
+    are left alone, so large inputs never pay for the extra shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if len(df.inputFiles()) >= parallelism:
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 
