@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_rows
 from versecraft.ml.training import TrainConfig, train_and_evaluate
+from versecraft.operators.classify import score_with_model
 from versecraft.operators.labels import LabelSet
 from versecraft.operators.search import flatten_search_pages
 from versecraft.plans.common import table
@@ -99,3 +100,14 @@ def test_training_beats_majority_and_reloads(spark, sf001, tmp_path):
     a = result.model.transform(texts).select("request_id", "prediction", "probability").collect()
     b = load_model(where).transform(texts).select("request_id", "prediction", "probability").collect()
     assert sorted(a) == sorted(b)
+
+    # Made-up requests: a normal text, blank ones, and punctuation only.
+    asks = spark.createDataFrame(
+        [(1, "kol you bellinur sacalmi"), (2, None), (3, " \t\r\n"), (4, "!!!")], "request_id BIGINT, lyrics STRING"
+    )
+    got = {r.request_id: r for r in score_with_model(asks, result.model, "request_id", "lyrics", labels).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert got[2].status == got[3].status == "blank" and got[2].predicted_genre is None
+    assert got[1].status == got[4].status == "ok"
+    assert abs(sum(got[1].probabilities.values()) - 1.0) < 1e-9
+    assert got[1].predicted_genre == max(got[1].probabilities, key=got[1].probabilities.get)

@@ -9,6 +9,7 @@ Blank texts (NULL, empty, white space only) are not scored: they come back with
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from versecraft.functions.scoring import display_pct
@@ -76,3 +77,36 @@ def score_prepared(
     """Score already-prepared stems: key, carry..., probabilities (array), predicted_label."""
     emb = embed_tokens(stems, stems_col, vectors, key_col=key_col, carry=list(carry), out_col="_vec")
     return score_vectors(emb, weights, "_vec", "probabilities", "predicted_label").drop("_vec", "class_ids")
+
+
+def score_with_model(df: DataFrame, model, key_col: str, text_col: str, labels: list[str], carry=()) -> DataFrame:
+    """Score texts with a fitted genre ``PipelineModel``; one row per input row.
+
+    Blank texts are not passed to the model and come back with status
+    'blank' and NULL scores.  The probability map pairs label names with the
+    model's probability vector, which covers the labels it was trained on.
+    """
+    flagged = df.withColumn("status", status(text_col))
+    ok = flagged.filter(F.col("status") == F.lit("ok")).select(key_col, *carry, text_col)
+    scored = model.transform(ok)
+    names = F.array(*[F.lit(g) for g in labels])
+    probs = vector_to_array("probability") if "probability" in scored.columns else None
+    out = scored.select(
+        key_col, *carry, F.lit("ok").alias("status"),
+        F.col("prediction").cast("int").alias("predicted_label"),
+        F.get(names, F.col("prediction").cast("int")).alias("predicted_genre"),
+        (display_pct(F.array_max(probs)) if probs is not None else F.lit(None).cast("double")).alias("confidence_pct"),
+        (
+            F.map_from_arrays(F.slice(names, 1, F.size(probs)), probs)
+            if probs is not None
+            else F.lit(None).cast("map<string,double>")
+        ).alias("probabilities"),
+    )
+    blank = flagged.filter(F.col("status") == F.lit("blank")).select(
+        key_col, *carry, "status",
+        F.lit(None).cast("int").alias("predicted_label"),
+        F.lit(None).cast("string").alias("predicted_genre"),
+        F.lit(None).cast("double").alias("confidence_pct"),
+        F.lit(None).cast("map<string,double>").alias("probabilities"),
+    )
+    return out.unionByName(blank)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from versecraft.functions import text as T
 from versecraft.functions.dates import release_year
-from versecraft.operators.corpus import conform, merge_corpora
+from versecraft.operators.corpus import conform, drop_missing, merge_corpora
 from versecraft.operators.dedup import keep_first
 from versecraft.operators.lookups import attach_lookup_text, latest_lookups
 from versecraft.operators.pages import PAGE_BASE, attach_page_text, extract_page_text
@@ -101,9 +101,7 @@ def collected_tracks(search_pages: DataFrame, lyric_texts: DataFrame, n: int = H
 
 def complete_tracks(collected: DataFrame) -> DataFrame:
     """Collected tracks with a release year and a text (empty texts stay)."""
-    return collected.withColumn("release_year", release_year("release_date")).filter(
-        F.col("release_year").isNotNull() & F.col("lyrics").isNotNull()
-    )
+    return drop_missing(collected.withColumn("release_year", release_year("release_date")), ["release_year", "lyrics"])
 
 
 def cleaned_tracks(collected: DataFrame) -> DataFrame:

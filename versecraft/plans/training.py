@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versecraft.ml.training import TrainConfig, grid_rows, model_statistics, train_and_evaluate
-from versecraft.operators.classify import status
+from versecraft.operators.classify import score_with_model, status
 from versecraft.operators.embed import embed_tokens
 from versecraft.operators.split import fold_of, is_train
 from versecraft.plans.common import corpus_stems, label_set, table
@@ -216,3 +216,20 @@ def save_and_reload_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     both = before.join(after, "request_id")
     diff = F.array_max(F.zip_with("p_before", "p_after", lambda a, b: F.abs(a - b)))
     return both.select("request_id", "label_before", "label_after", diff.alias("max_abs_diff"))
+
+
+def predict_with_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every distinct request with the served genre model (loaded, or trained and saved once).
+
+    This is the start-up-then-serve path end to end: ``fit_or_load_classifier``
+    provides the model, which scores whole tables with blank texts flagged.
+    """
+    where = model_dir or job_dir(spark, data_dir, "served_model")
+    fit_or_load_classifier(spark, data_dir, where).collect()
+    model = load_model(where)
+    labels = list(label_set(spark, data_dir).genres)
+    requests = distinct_requests(table(spark, data_dir, "score_requests"))
+    scored = score_with_model(requests, model, "request_id", "lyrics", labels, carry=["received_at"])
+    return scored.select(
+        "request_id", "received_at", "status", "predicted_label", "predicted_genre", "confidence_pct", "probabilities"
+    )
