@@ -51,7 +51,8 @@ class TrainConfig:
     step_size: float = 0.025
     word2vec_iterations: int = 1
     max_sentence_length: int = 1000
-    word2vec_partitions: int = 1
+    word2vec_partitions: int | None = None
+    rows_per_word2vec_partition: int = 100_000
     seed: int = 42
     train_ratio: float = 0.8
     num_folds: int = 5
@@ -62,11 +63,20 @@ class TrainConfig:
         return replace(self, **kw)
 
 
-def word2vec(cfg: TrainConfig) -> Word2Vec:
+def word2vec_partitions(cfg: TrainConfig, rows: int, cores: int) -> int:
+    """Word2Vec training tasks: the configured number, else one per
+    ``rows_per_word2vec_partition`` training rows (one for small corpora, as the
+    reference trains), capped by the cluster's cores."""
+    if cfg.word2vec_partitions:
+        return cfg.word2vec_partitions
+    return max(1, min(cores, -(-rows // cfg.rows_per_word2vec_partition)))
+
+
+def word2vec(cfg: TrainConfig, partitions: int = 1) -> Word2Vec:
     return Word2Vec(
         inputCol="stems", outputCol="features", vectorSize=cfg.vector_sizes[0], minCount=cfg.min_count,
         windowSize=cfg.window_size, stepSize=cfg.step_size, maxIter=cfg.word2vec_iterations,
-        maxSentenceLength=cfg.max_sentence_length, numPartitions=cfg.word2vec_partitions, seed=cfg.seed,
+        maxSentenceLength=cfg.max_sentence_length, numPartitions=partitions, seed=cfg.seed,
     )
 
 
@@ -168,7 +178,9 @@ def train_and_evaluate(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        w2v, clf = word2vec(cfg), learner(cfg, len(labels))
+        train_rows = prepared.count()
+        parts = word2vec_partitions(cfg, train_rows, spark.sparkContext.defaultParallelism)
+        w2v, clf = word2vec(cfg, parts), learner(cfg, len(labels))
         grid = param_grid(w2v, clf, cfg)
         estimator = Pipeline(stages=[w2v, clf])
         tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
@@ -185,7 +197,6 @@ def train_and_evaluate(
         test_scores = model.transform(test).agg(
             F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
         ).first()
-        train_rows = sum(n for (g, _), (n, _) in zip(tasks, scores) if g == 0)
     finally:
         prepared.unpersist()
     return TrainingResult(

@@ -11,12 +11,19 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Word2Vec
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versecraft.ml.training import TrainConfig, grid_rows, model_statistics, train_and_evaluate
+from versecraft.ml.training import (
+    TrainConfig,
+    grid_rows,
+    model_statistics,
+    train_and_evaluate,
+    word2vec,
+    word2vec_partitions,
+)
 from versecraft.operators.classify import score_with_model, status
 from versecraft.operators.embed import embed_tokens
 from versecraft.operators.split import fold_of, is_train
@@ -40,15 +47,18 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 
 
 def fit_word_vectors(
-    spark: SparkSession, data_dir: str, vector_size: int = 500, min_count: int = 0, partitions: int = 1
+    spark: SparkSession, data_dir: str, vector_size: int = 500, min_count: int = 0, partitions: int | None = None
 ) -> DataFrame:
-    """Skip-gram word vectors fitted on the prepared stems of every corpus text."""
-    stems = corpus_stems(spark, data_dir).select("stems")
-    w2v = Word2Vec(
-        inputCol="stems", outputCol="features", vectorSize=vector_size, minCount=min_count, windowSize=5,
-        stepSize=0.025, maxIter=1, maxSentenceLength=1000, numPartitions=partitions, seed=42,
-    )
-    model = w2v.fit(stems)
+    """Skip-gram word vectors fitted on the prepared stems of every corpus text.
+
+    Settings are the reference's (window 5, one pass, step 0.025, seed 42,
+    sentences cut at 1000 tokens); training tasks follow the corpus size.
+    """
+    stems = corpus_stems(spark, data_dir).select("stems").persist(StorageLevel.MEMORY_AND_DISK)
+    cfg = REFERENCE.with_(vector_sizes=(vector_size,), min_count=min_count, word2vec_partitions=partitions)
+    parts = word2vec_partitions(cfg, stems.count(), spark.sparkContext.defaultParallelism)
+    model = word2vec(cfg, parts).fit(stems)
+    stems.unpersist()
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 
 
