@@ -111,3 +111,33 @@ def test_training_beats_majority_and_reloads(spark, sf001, tmp_path):
     assert got[1].status == got[4].status == "ok"
     assert abs(sum(got[1].probabilities.values()) - 1.0) < 1e-9
     assert got[1].predicted_genre == max(got[1].probabilities, key=got[1].probabilities.get)
+
+
+def test_hourly_counts_equal_batch_counts(spark, sf001, tmp_path):
+    from versecraft.streaming.requests import (
+        HOURLY_SCHEMA,
+        SCORED_SCHEMA,
+        hourly_counts,
+        run_hourly_stream,
+        run_scored_dedup_stream,
+    )
+
+    requests = table(spark, sf001, "score_requests")
+    landing = str(tmp_path / "landing")
+    out = job_dir(spark, str(tmp_path), "hourly")
+    land(requests, landing, "ingested_at", 3)
+    model = StoredClassifier.from_dir(spark, sf001)
+    for _ in range(2):
+        run_scored_dedup_stream(read_landing(spark, landing + "/*", "score_requests", files_per_batch=1), model, out)
+        run_hourly_stream(spark, out)
+    emitted = read_batches(spark, f"{out}/hourly", HOURLY_SCHEMA)
+    assert emitted.groupBy("window_start", "status", "predicted_genre").count().filter("count > 1").count() == 0
+    counted = requests.filter(F.col("ingested_at") <= F.col("received_at") + F.expr("INTERVAL 72 HOURS"))
+    scored = model.score(distinct_requests(counted), "request_id", "lyrics", carry=["received_at"])
+    batch = hourly_counts(scored.select("request_id", "received_at", "status", "predicted_genre"))
+    final = emitted.unionByName(
+        hourly_counts(read_batches(spark, f"{out}/scored", SCORED_SCHEMA)).join(
+            emitted.select("window_start").distinct(), "window_start", "left_anti"
+        )
+    )
+    assert as_rows(final.collect()) == as_rows(batch.collect())

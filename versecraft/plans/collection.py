@@ -153,7 +153,11 @@ def merged_corpus(base: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole corpus build: quarantine, new labelled set, merged corpus written as CSV and read back."""
+    """Whole corpus build: quarantine, new labelled set, merged corpus written as CSV and read back.
+
+    The merged file keeps the corpus order: base rows by row_no, then new rows
+    by (run_id, hit_rank); the sort is range-partitioned, so it scales.
+    """
     pages = table(spark, data_dir, "search_pages")
     out = job_dir(spark, data_dir, "corpus_build")
     invalid_hits(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -164,7 +168,10 @@ def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "source STRING, row_no BIGINT, run_id BIGINT, hit_rank INT, artist_name STRING, "
         "track_name STRING, release_date BIGINT, genre STRING, lyrics STRING"
     )
-    write_corpus_csv(merged, f"{out}/merged")
+    ordered = merged.orderBy(
+        F.when(F.col("source") == "base", 0).otherwise(1), "row_no", "run_id", "hit_rank"
+    )
+    write_corpus_csv(ordered, f"{out}/merged")
     return read_corpus_csv(spark, f"{out}/merged", schema)
 
 
