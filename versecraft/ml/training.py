@@ -41,7 +41,7 @@ from versecraft.operators.split import fold_of, is_train
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """Settings of a training run; the defaults are the reference classifier's."""
+    """Settings of a training run; the defaults are the genre classifier's standard ones."""
 
     vector_sizes: tuple[int, ...] = (500,)
     reg_params: tuple[float, ...] = (0.01,)
@@ -65,8 +65,8 @@ class TrainConfig:
 
 def word2vec_partitions(cfg: TrainConfig, rows: int, cores: int) -> int:
     """Word2Vec training tasks: the configured number, else one per
-    ``rows_per_word2vec_partition`` training rows (one for small corpora, as the
-    reference trains), capped by the cluster's cores."""
+    ``rows_per_word2vec_partition`` training rows (one for small corpora, which
+    keeps small fits repeatable), capped by the cluster's cores."""
     if cfg.word2vec_partitions:
         return cfg.word2vec_partitions
     return max(1, min(cores, -(-rows // cfg.rows_per_word2vec_partition)))

@@ -32,7 +32,7 @@ from versecraft.plans.scoring import distinct_requests
 from versecraft.session import job_dir
 from versecraft.sources.models import is_complete, load_model, mark_complete, save_model
 
-REFERENCE = TrainConfig()
+STANDARD_TRAINING = TrainConfig()
 
 
 def split_train_test(spark: SparkSession, data_dir: str, ratio: float = 0.8, seed: int = 42) -> DataFrame:
@@ -51,11 +51,11 @@ def fit_word_vectors(
 ) -> DataFrame:
     """Skip-gram word vectors fitted on the prepared stems of every corpus text.
 
-    Settings are the reference's (window 5, one pass, step 0.025, seed 42,
+    Standard settings (window 5, one pass, step 0.025, seed 42,
     sentences cut at 1000 tokens); training tasks follow the corpus size.
     """
     stems = corpus_stems(spark, data_dir).select("stems").persist(StorageLevel.MEMORY_AND_DISK)
-    cfg = REFERENCE.with_(vector_sizes=(vector_size,), min_count=min_count, word2vec_partitions=partitions)
+    cfg = STANDARD_TRAINING.with_(vector_sizes=(vector_size,), min_count=min_count, word2vec_partitions=partitions)
     parts = word2vec_partitions(cfg, stems.count(), spark.sparkContext.defaultParallelism)
     model = word2vec(cfg, parts).fit(stems)
     stems.unpersist()
@@ -93,11 +93,11 @@ def _tag(cfg: TrainConfig) -> str:
     return hashlib.sha1(repr(cfg).encode("utf-8")).hexdigest()[:10]
 
 
-def training_dir(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> str:
+def training_dir(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
     return job_dir(spark, data_dir, "training", _tag(cfg))
 
 
-def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> str:
+def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
     """Train, cross-validate and evaluate; write model and metrics; return the artifact folder."""
     labels = list(label_set(spark, data_dir).genres)
     result = train_and_evaluate(spark, table(spark, data_dir, "base_corpus"), labels, cfg)
@@ -125,19 +125,19 @@ def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENC
     return out
 
 
-def trained(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> str:
+def trained(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
     """Artifact folder of a complete training run, training first if there is none."""
     out = training_dir(spark, data_dir, cfg)
     return out if is_complete(spark, out) else run_training(spark, data_dir, cfg)
 
 
-def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> DataFrame:
+def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
     """Cross-validated and held-out accuracy of a freshly trained, saved genre model."""
     out = run_training(spark, data_dir, cfg)
     return spark.read.parquet(f"{out}/metrics")
 
 
-def cross_validate_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> DataFrame:
+def cross_validate_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
     """Accuracy and rows scored for every (grid point, fold)."""
     out = trained(spark, data_dir, cfg)
     return spark.read.parquet(f"{out}/folds").select(
@@ -145,7 +145,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, cfg: TrainConf
     )
 
 
-def cross_validation_summary(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> DataFrame:
+def cross_validation_summary(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
     """Mean fold accuracy of every grid point with its own parameters."""
     out = trained(spark, data_dir, cfg)
     return spark.read.parquet(f"{out}/summary").select(
@@ -153,12 +153,12 @@ def cross_validation_summary(spark: SparkSession, data_dir: str, cfg: TrainConfi
     )
 
 
-def best_grid_point(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> DataFrame:
+def best_grid_point(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
     """The grid point with the best mean accuracy, ties to the first point."""
     return cross_validation_summary(spark, data_dir, cfg).orderBy(F.desc("mean_accuracy"), "grid_index").limit(1)
 
 
-def classifier_statistics(spark: SparkSession, data_dir: str, cfg: TrainConfig = REFERENCE) -> DataFrame:
+def classifier_statistics(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
     """Best cross-validated accuracy and the refitted model's settings."""
     out = trained(spark, data_dir, cfg)
     stats = model_statistics(load_model(out))
@@ -175,7 +175,7 @@ def train_with_alternative_classifier(
     spark: SparkSession, data_dir: str, learner: str = "random_forest"
 ) -> DataFrame:
     """Same preparation, split and folds with another multiclass learner as the last stage."""
-    out = run_training(spark, data_dir, REFERENCE.with_(learner=learner))
+    out = run_training(spark, data_dir, STANDARD_TRAINING.with_(learner=learner))
     return spark.read.parquet(f"{out}/metrics").select(F.lit(learner).alias("learner"), "metric", "value", "n_rows")
 
 
