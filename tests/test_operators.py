@@ -193,6 +193,7 @@ def test_search_pages(spark):
 def test_upsert_lookups_equals_one_pass(spark):
     import datetime as dt
 
+    # Made-up lookups: repeated keys, a later NULL text, keys differing in case or a trailing blank.
     d = dt.datetime
     rows = [
         (1, "A", "x", "old", d(2026, 1, 1)), (2, "A", "x", "new", d(2026, 1, 2)), (3, "A", "x", None, d(2026, 1, 2)),
@@ -209,6 +210,7 @@ def test_upsert_lookups_equals_one_pass(spark):
 
 
 def test_csv_round_trip(spark, tmp_path):
+    # Made-up field values with quotes, commas, line breaks, padding and 'NA'.
     rows = [('say "hi", ok', "l1\nl2", 2001), ("", "NA", None), (None, "  padded  ", 1999), ("a\r\nb", "x,y", 5)]
     df = spark.createDataFrame(rows, "a STRING, b STRING, c BIGINT")
     path = job_dir(spark, str(tmp_path), "csv")
