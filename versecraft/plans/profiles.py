@@ -21,6 +21,18 @@ from versecraft.operators.split import is_train
 from versecraft.plans.common import corpus_rows, corpus_stems, label_set, table
 
 
+def distinct_per_key(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Exact number of distinct non-NULL ``value`` per ``keys``.
+
+    Pairs are deduplicated first, shuffled by (keys, value), so a hot key's
+    values spread over many tasks; the per-key count is then a partial
+    aggregate.  ``count_distinct`` grouped by a hot key would send all of that
+    key's distinct values to one task.
+    """
+    pairs = df.select(*keys, value).filter(F.col(value).isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
 def _all_rows_count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 
@@ -50,12 +62,12 @@ def token_totals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = tokenize_texts(cleanse_texts(rows), "cleaned", "tokens")
     kept = T.remove_words("tokens", english_stop_words())
     per_row = toks.select("label_id", F.filter(kept, lambda t: t != F.lit("")).alias("words"))
-    exploded = per_row.select("label_id", F.posexplode_outer("words").alias("pos", "word"))
-    agg = exploded.groupBy("label_id").agg(
-        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("documents"),
-        F.count("word").alias("tokens"),
-        F.count_distinct("word").alias("distinct_tokens"),
+    sizes = per_row.groupBy("label_id").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum(F.size("words")).cast("bigint").alias("tokens")
     )
+    words = per_row.select("label_id", F.explode("words").alias("word"))
+    distinct_words = distinct_per_key(words, ["label_id"], "word", "distinct_tokens")
+    agg = sizes.join(distinct_words, "label_id", "left").fillna(0, ["distinct_tokens"])
     names = table(spark, data_dir, "genre_labels")
     return agg.join(names, "label_id", "left").select(
         "label_id", "genre", "documents", "tokens", "distinct_tokens"
@@ -130,14 +142,20 @@ def duplicate_lyrics_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("n") >= 2).select("_d")
     )
     dup_rows = keyed.join(candidates, "_d", "left_semi").select(
-        "lyrics", "row_no", "artist_name", "genre"
+        "_d", "lyrics", "row_no", "artist_name", "genre"
     ).distinct()
-    groups = dup_rows.groupBy("lyrics").agg(
-        F.min("row_no").alias("first_row_no"),
-        F.count_distinct("row_no").alias("n_rows"),
-        F.count_distinct("artist_name").alias("n_artists"),
-        F.count_distinct("genre").alias("n_genres"),
-        F.sort_array(F.collect_set("row_no")).alias("row_nos"),
+    key = ["_d", "lyrics"]
+    # Copies share a row_no, so after the distinct step a plain count is the
+    # number of distinct rows; artist and genre counts dedupe their pairs first.
+    groups = (
+        dup_rows.groupBy(*key).agg(
+            F.min("row_no").alias("first_row_no"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sort_array(F.collect_set("row_no")).alias("row_nos"),
+        )
+        .join(distinct_per_key(dup_rows, key, "artist_name", "n_artists"), key, "left")
+        .join(distinct_per_key(dup_rows, key, "genre", "n_genres"), key, "left")
+        .fillna(0, ["n_artists", "n_genres"])
     )
     return groups.filter(F.col("n_rows") >= 2).select(
         "first_row_no", "n_rows", "n_artists", "n_genres", "row_nos"
@@ -145,7 +163,11 @@ def duplicate_lyrics_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs (exact artist and title) whose rows carry two or more label ids."""
+    """Songs (exact artist and title) whose rows carry two or more label ids.
+
+    Copies share their row_no and label, so after the distinct step each row_no
+    counts once and a plain count is the number of distinct rows.
+    """
     labels = label_set(spark, data_dir)
     rows = table(spark, data_dir, "base_corpus").filter(
         F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()
@@ -155,7 +177,7 @@ def conflicting_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
     songs = distinct_rows.groupBy("artist_name", "track_name").agg(
         F.sort_array(F.collect_set("label_id")).alias("label_ids"),
-        F.count_distinct("row_no").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
     return songs.filter(F.size("label_ids") >= 2).select(
         "artist_name", "track_name", "label_ids", "n_rows"
@@ -187,9 +209,18 @@ def artist_concentration(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected hits and distinct tracks per searched genre and release year."""
-    hits = first_hits(table(spark, data_dir, "search_pages"))
-    return hits.groupBy("query_genre", release_year("release_date").alias("release_year")).agg(
-        F.count(F.lit(1)).alias("hits"), F.count_distinct("track_id").alias("tracks")
+    hits = first_hits(table(spark, data_dir, "search_pages")).withColumn(
+        "release_year", release_year("release_date")
+    )
+    keys = ["query_genre", "release_year"]
+    counts = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"))
+    tracks = distinct_per_key(hits, keys, "track_id", "tracks")
+    same_key = counts["query_genre"].eqNullSafe(tracks["query_genre"]) & counts["release_year"].eqNullSafe(
+        tracks["release_year"]
+    )
+    return counts.join(tracks, same_key, "left").select(
+        counts["query_genre"], counts["release_year"], "hits",
+        F.coalesce(tracks["tracks"], F.lit(0)).cast("bigint").alias("tracks"),
     )
 
 
