@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versecraft.operators.labels import LabelSet
-from versecraft.operators.prepare import prepare_stems
+from versecraft.operators.prepare import prepare_stems, spread
 from versecraft.sources.tables import read_table
 
 
@@ -21,9 +21,10 @@ def label_set(spark: SparkSession, data_dir: str) -> LabelSet:
 def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """base_corpus with ``_row`` identifying each physical row, copies included.
 
-    The id is taken right at the scan, so a recomputed partition gets the same ids.
+    The id is taken right at the scan, so a recomputed partition gets the same
+    ids; a narrow scan is then spread so text work runs on every core.
     """
-    return table(spark, data_dir, "base_corpus").withColumn("_row", F.monotonically_increasing_id())
+    return spread(table(spark, data_dir, "base_corpus").withColumn("_row", F.monotonically_increasing_id()))
 
 
 def corpus_stems(spark: SparkSession, data_dir: str, labels: LabelSet | None = None) -> DataFrame:

@@ -61,13 +61,24 @@ def token_totals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     toks = tokenize_texts(cleanse_texts(rows), "cleaned", "tokens")
     kept = T.remove_words("tokens", english_stop_words())
-    per_row = toks.select("label_id", F.filter(kept, lambda t: t != F.lit("")).alias("words"))
-    sizes = per_row.groupBy("label_id").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum(F.size("words")).cast("bigint").alias("tokens")
+    words = F.filter(kept, lambda t: t != F.lit(""))
+    # Each row emits one marker (word NULL) and its words; grouping by
+    # (label, word) spreads a hot label's vocabulary over many tasks, and the
+    # per-label totals are then partial aggregates over those groups.
+    marks = F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("doc"))),
+        F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(0).alias("doc"))),
+    )
+    per_word = (
+        toks.select("label_id", F.explode(marks).alias("m"))
+        .groupBy("label_id", F.col("m.word").alias("word"))
+        .agg(F.sum("m.doc").alias("docs"), F.count(F.lit(1)).alias("n"))
+    )
+    agg = per_word.groupBy("label_id").agg(
+        F.sum("docs").cast("bigint").alias("documents"),
+        F.sum(F.when(F.col("word").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("tokens"),
+        F.count("word").cast("bigint").alias("distinct_tokens"),
     )
-    words = per_row.select("label_id", F.explode("words").alias("word"))
-    distinct_words = distinct_per_key(words, ["label_id"], "word", "distinct_tokens")
-    agg = sizes.join(distinct_words, "label_id", "left").fillna(0, ["distinct_tokens"])
     names = table(spark, data_dir, "genre_labels")
     return agg.join(names, "label_id", "left").select(
         "label_id", "genre", "documents", "tokens", "distinct_tokens"
