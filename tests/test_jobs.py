@@ -141,3 +141,20 @@ def test_hourly_counts_equal_batch_counts(spark, sf001, tmp_path):
         )
     )
     assert as_rows(final.collect()) == as_rows(batch.collect())
+
+
+def test_best_lyrics_prefers_lookup_then_page(spark, sf001):
+    from versecraft.plans import collection
+
+    best = collection.attach_best_lyrics(spark, sf001).toPandas()
+    lookups = collection.attach_lookup_lyrics(spark, sf001).toPandas()
+    pages = collection.attach_scraped_lyrics(spark, sf001).toPandas()
+    assert len(best) == len(pages)
+    merged = pages.merge(lookups[["run_id", "hit_rank", "lyrics"]], on=["run_id", "hit_rank"], how="left")
+    merged = merged.merge(best[["run_id", "hit_rank", "source", "lyrics"]], on=["run_id", "hit_rank"], suffixes=("_l", "_b"))
+    has_lookup = merged["lyrics_l"].notna()
+    has_page = merged["page_text"].notna()
+    assert (merged.loc[has_lookup, "source"] == "lookup").all()
+    assert (merged.loc[~has_lookup & has_page, "source"] == "page").all()
+    assert merged.loc[~has_lookup & ~has_page, "source"].isna().all()
+    assert merged.loc[~has_lookup & ~has_page, "lyrics_b"].isna().all()

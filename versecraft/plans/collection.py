@@ -199,3 +199,32 @@ def collection_yield_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["pages", "valid_pages", "hits", "complete_hits", "with_text", "kept"]
     out = out.fillna(0, counts)
     return out.select("run_id", "query_genre", *[F.col(c).cast("bigint") for c in counts])
+
+
+def best_lyrics(search_pages: DataFrame, lyric_texts: DataFrame, lyric_pages: DataFrame, n: int = HITS_PER_RUN) -> DataFrame:
+    """Per complete first hit: the looked-up text, else the stored page's text, and its source.
+
+    Lookup texts get their header line stripped; both sources get their white
+    space collapsed.  Hits with neither keep a NULL text and source.
+    """
+    hits = first_hits(search_pages, n).filter(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull())
+    looked = hits.join(latest_lookups(lyric_texts).select(
+        "artist_name", "track_name", F.col("lyrics").alias("lookup_text")
+    ), ["artist_name", "track_name"], "left")
+    paged = attach_page_text(looked, lyric_pages)
+    lookup_text = T.collapse_whitespace(T.strip_header("lookup_text"))
+    page_text = T.collapse_whitespace("page_text")
+    return paged.select(
+        "run_id", "hit_rank", "track_id", "artist_name", "track_name",
+        F.when(F.col("lookup_text").isNotNull(), F.lit("lookup"))
+        .when(F.col("page_text").isNotNull(), F.lit("page"))
+        .alias("source"),
+        F.coalesce(lookup_text, page_text).alias("lyrics"),
+    )
+
+
+def attach_best_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete first hit with its best available text: lookup first, stored page second."""
+    return best_lyrics(
+        table(spark, data_dir, "search_pages"), table(spark, data_dir, "lyric_texts"), table(spark, data_dir, "lyric_pages")
+    )
