@@ -57,7 +57,12 @@ def hit_fields(item: str = "item") -> list[Column]:
 
 def flatten_search_pages(pages: DataFrame) -> DataFrame:
     """One row per search hit of every valid page, refetched copies included."""
-    hits = explode_items(parse_pages(pages).filter(F.col("page_reason").isNull()))
+    return flatten_parsed(parse_pages(pages))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`flatten_search_pages` from pages already passed through :func:`parse_pages`."""
+    hits = explode_items(parsed.filter(F.col("page_reason").isNull()))
     return hits.select(
         *PAGE_COLS,
         F.col("position").cast("int").alias("position"),
@@ -67,13 +72,18 @@ def flatten_search_pages(pages: DataFrame) -> DataFrame:
 
 
 def invalid_hits(pages: DataFrame) -> DataFrame:
-    """Rejected pages (position NULL) and rejected items of valid pages, with a reason.
+    """Rejected pages and items of raw landed pages (see :func:`invalid_parsed`)."""
+    return invalid_parsed(parse_pages(pages))
+
+
+def invalid_parsed(parsed: DataFrame) -> DataFrame:
+    """Rejected pages (position NULL) and rejected items of valid pages, with a reason,
+    from pages already passed through :func:`parse_pages`.
 
     Page reasons: ``missing_body``, ``bad_json``, ``no_items``.  Item reasons:
     ``no_title`` when the name is missing or NULL, else ``no_artist`` when the
     artists list is missing, empty or its first element has no name.
     """
-    parsed = parse_pages(pages)
     bad_pages = parsed.filter(F.col("page_reason").isNotNull()).select(
         "page_id", "run_id", F.lit(None).cast("int").alias("position"),
         F.col("page_reason").alias("reason"),
@@ -93,13 +103,18 @@ def invalid_hits(pages: DataFrame) -> DataFrame:
 
 
 def first_hits(pages: DataFrame, n: int = 200) -> DataFrame:
+    """First hits of raw landed pages (see :func:`first_hits_parsed`)."""
+    return first_hits_parsed(parse_pages(pages), n)
+
+
+def first_hits_parsed(parsed: DataFrame, n: int = 200) -> DataFrame:
     """The first ``n`` hits of each search run, each page offset counted once.
 
     Per (run_id, page_offset) the valid copy fetched first wins (ties to the
     smaller page_id); offsets without a valid copy add nothing.  The winner is
     picked by a grouped ``min_by`` so refetch storms combine map-side.
     """
-    valid = parse_pages(pages).filter(F.col("page_reason").isNull())
+    valid = parsed.filter(F.col("page_reason").isNull())
     chosen = valid.groupBy("run_id", "page_offset").agg(
         F.min_by(
             F.struct("page_id", "query_genre", "items"), F.struct("fetched_at", "page_id")

@@ -12,6 +12,7 @@ The flow of one collection run, as lazy Spark plans:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,14 @@ from versecraft.operators.corpus import conform, drop_missing, merge_corpora
 from versecraft.operators.dedup import keep_first
 from versecraft.operators.lookups import attach_lookup_text, latest_lookups
 from versecraft.operators.pages import PAGE_BASE, attach_page_text, extract_page_text
-from versecraft.operators.search import first_hits, flatten_search_pages as _flatten
-from versecraft.operators.search import invalid_hits, parse_pages
+from versecraft.operators.search import (
+    first_hits,
+    first_hits_parsed,
+    flatten_parsed,
+    flatten_search_pages as _flatten,
+    invalid_parsed,
+    parse_pages,
+)
 from versecraft.plans.common import table
 from versecraft.session import job_dir
 from versecraft.sources.csv import read_corpus_csv, write_corpus_csv
@@ -38,10 +45,13 @@ def flatten_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected pages and items with their reason, written beside the accepted hits."""
-    pages = table(spark, data_dir, "search_pages")
     out = job_dir(spark, data_dir, "collection")
-    _flatten(pages).write.mode("overwrite").parquet(f"{out}/hits")
-    invalid_hits(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed = parse_pages(table(spark, data_dir, "search_pages")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flatten_parsed(parsed).write.mode("overwrite").parquet(f"{out}/hits")
+        invalid_parsed(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -90,7 +100,12 @@ def attach_scraped_lyrics(spark: SparkSession, data_dir: str, base: str = PAGE_B
 
 def collected_tracks(search_pages: DataFrame, lyric_texts: DataFrame, n: int = HITS_PER_RUN) -> DataFrame:
     """Raw collected tracks: first hits with a looked-up text, header stripped, spaces collapsed."""
-    hits = first_hits(search_pages, n)
+    return collected_from_parsed(parse_pages(search_pages), lyric_texts, n)
+
+
+def collected_from_parsed(parsed: DataFrame, lyric_texts: DataFrame, n: int = HITS_PER_RUN) -> DataFrame:
+    """:func:`collected_tracks` from pages already passed through ``parse_pages``."""
+    hits = first_hits_parsed(parsed, n)
     joined = attach_lookup_text(hits, latest_lookups(lyric_texts)).filter(F.col("lyrics").isNotNull())
     return joined.select(
         "run_id", "hit_rank", "track_id", "artist_name", "track_name", "release_date",
@@ -116,11 +131,14 @@ def cleaned_tracks(collected: DataFrame) -> DataFrame:
 
 def collect_genre_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw collected tracks; rejected pages and items are written to the quarantine table."""
-    pages = table(spark, data_dir, "search_pages")
     out = job_dir(spark, data_dir, "collection")
-    invalid_hits(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    tracks = collected_tracks(pages, table(spark, data_dir, "lyric_texts"))
-    tracks.write.mode("overwrite").parquet(f"{out}/collected")
+    parsed = parse_pages(table(spark, data_dir, "search_pages")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        invalid_parsed(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        tracks = collected_from_parsed(parsed, table(spark, data_dir, "lyric_texts"))
+        tracks.write.mode("overwrite").parquet(f"{out}/collected")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/collected")
 
 
@@ -158,11 +176,14 @@ def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     The merged file keeps the corpus order: base rows by row_no, then new rows
     by (run_id, hit_rank); the sort is range-partitioned, so it scales.
     """
-    pages = table(spark, data_dir, "search_pages")
     out = job_dir(spark, data_dir, "corpus_build")
-    invalid_hits(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    new = cleaned_tracks(collected_tracks(pages, table(spark, data_dir, "lyric_texts")))
-    new.write.mode("overwrite").parquet(f"{out}/new_tracks")
+    parsed = parse_pages(table(spark, data_dir, "search_pages")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        invalid_parsed(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        new = cleaned_tracks(collected_from_parsed(parsed, table(spark, data_dir, "lyric_texts")))
+        new.write.mode("overwrite").parquet(f"{out}/new_tracks")
+    finally:
+        parsed.unpersist()
     merged = merged_corpus(table(spark, data_dir, "base_corpus"), spark.read.parquet(f"{out}/new_tracks"))
     schema = (
         "source STRING, row_no BIGINT, run_id BIGINT, hit_rank INT, artist_name STRING, "
@@ -176,29 +197,36 @@ def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_yield_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search run, how many hits survive each stage of collection."""
-    pages = table(spark, data_dir, "search_pages")
+    """Per search run, how many hits survive each stage of collection.
+
+    Pages are parsed once and persisted; every stage count derives from them.
+    """
     texts = table(spark, data_dir, "lyric_texts")
-    parsed = parse_pages(pages)
+    parsed = parse_pages(table(spark, data_dir, "search_pages")).persist(StorageLevel.MEMORY_AND_DISK)
     per_run = parsed.groupBy("run_id").agg(
         F.min("query_genre").alias("query_genre"),
         F.count_distinct("page_offset").alias("pages"),
         F.count_distinct(F.when(F.col("page_reason").isNull(), F.col("page_offset"))).alias("valid_pages"),
     )
-    hits = first_hits(pages)
+    hits = first_hits_parsed(parsed)
     hit_counts = hits.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull(), 1)).alias(
             "complete_hits"
         ),
     )
-    collected = collected_tracks(pages, texts)
+    collected = collected_from_parsed(parsed, texts)
     with_text = collected.groupBy("run_id").agg(F.count(F.lit(1)).alias("with_text"))
     kept = cleaned_tracks(collected).groupBy("run_id").agg(F.count(F.lit(1)).alias("kept"))
     out = per_run.join(hit_counts, "run_id", "left").join(with_text, "run_id", "left").join(kept, "run_id", "left")
     counts = ["pages", "valid_pages", "hits", "complete_hits", "with_text", "kept"]
-    out = out.fillna(0, counts)
-    return out.select("run_id", "query_genre", *[F.col(c).cast("bigint") for c in counts])
+    result = out.fillna(0, counts).select("run_id", "query_genre", *[F.col(c).cast("bigint") for c in counts])
+    where = job_dir(spark, data_dir, "collection", "yield_by_run")
+    try:
+        result.write.mode("overwrite").parquet(where)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(where)
 
 
 def best_lyrics(search_pages: DataFrame, lyric_texts: DataFrame, lyric_pages: DataFrame, n: int = HITS_PER_RUN) -> DataFrame:
