@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from versecraft.sources.tables import CORPUS_SCHEMA
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -38,8 +40,11 @@ def write_corpus_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_corpus_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read corpus CSV under a declared schema; a field that fails its type becomes NULL."""
+def read_corpus_csv(spark: SparkSession, path: str, schema: str | StructType = CORPUS_SCHEMA) -> DataFrame:
+    """Read corpus CSV under a declared schema (the five corpus columns by default).
+
+    A field that fails its type becomes NULL; the rest of its record is kept.
+    """
     return (
         spark.read.schema(schema)
         .options(**_COMMON)

@@ -3,8 +3,8 @@
 Each merge writes a new version folder ``v=<n>`` holding the merged table and
 the ids of every lookup merged so far, then marks it complete; readers take the
 newest complete version.  Lookups already merged are skipped, so rerunning a
-merge over the same rows changes nothing, and a merge cut short leaves the
-previous version in force.
+merge over the same rows changes nothing and writes no new version, and a
+merge cut short leaves the previous version in force.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ def merge_lookups(spark: SparkSession, store: str, lookups: DataFrame) -> DataFr
         nxt = 0
     else:
         fresh = lookups.join(merged, "lookup_id", "left_anti")
+        if fresh.isEmpty():
+            return table
         table_new = upsert_lookups(table, fresh)
         ids = merged.unionByName(fresh.select("lookup_id"))
         nxt = version + 1
