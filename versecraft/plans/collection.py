@@ -56,6 +56,7 @@ def quarantine_invalid_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_hits_per_search(spark: SparkSession, data_dir: str, n: int = HITS_PER_RUN) -> DataFrame:
+    """The first ``n`` hits of each search run, one page copy per offset."""
     hits = first_hits(table(spark, data_dir, "search_pages"), n)
     return hits.select(
         "run_id", "hit_rank", "page_id", "query_genre", "track_id", "track_name", "artist_name",
@@ -64,6 +65,7 @@ def first_hits_per_search(spark: SparkSession, data_dir: str, n: int = HITS_PER_
 
 
 def parse_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release year of every search hit's date, NULL when the date is not a real date."""
     hits = flatten_search_pages(spark, data_dir)
     return hits.select("page_id", "position", "release_date", release_year("release_date").alias("release_year"))
 
@@ -75,12 +77,14 @@ def latest_lookup_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_lookup_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First hits with the current lookup of their exact first artist and title; misses dropped."""
     hits = first_hits(table(spark, data_dir, "search_pages"))
     joined = attach_lookup_text(hits, latest_lookups(table(spark, data_dir, "lyric_texts")))
     return joined.select("run_id", "hit_rank", "track_id", "artist_name", "track_name", "lookup_id", "lyrics")
 
 
 def build_lyrics_page_url(spark: SparkSession, data_dir: str, base: str = PAGE_BASE) -> DataFrame:
+    """Lyrics-page address of every hit with a first artist and a title."""
     hits = flatten_search_pages(spark, data_dir).filter(
         F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()
     )
@@ -88,11 +92,13 @@ def build_lyrics_page_url(spark: SparkSession, data_dir: str, base: str = PAGE_B
 
 
 def extract_page_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song text of every stored page by the ordered container selectors, with the selector used."""
     pages = extract_page_text(table(spark, data_dir, "lyric_pages"))
     return pages.select("fetch_id", "url", "text", "selector")
 
 
 def attach_scraped_lyrics(spark: SparkSession, data_dir: str, base: str = PAGE_BASE) -> DataFrame:
+    """First hits left-joined to the text of their latest stored page by built address."""
     hits = first_hits(table(spark, data_dir, "search_pages"))
     joined = attach_page_text(hits, table(spark, data_dir, "lyric_pages"), base)
     return joined.select("run_id", "hit_rank", "url", "fetch_id", "page_text")
@@ -143,6 +149,7 @@ def collect_genre_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected tracks that have a release year and a text (empty texts kept)."""
     tracks = collected_tracks(table(spark, data_dir, "search_pages"), table(spark, data_dir, "lyric_texts"))
     return complete_tracks(tracks).select("run_id", "hit_rank", "release_year", "lyrics")
 

@@ -70,22 +70,26 @@ def dedup_titles_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanse_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed text of every corpus row with text (spaces trimmed, non-word characters deleted)."""
     rows = table(spark, data_dir, "base_corpus").select("row_no", "lyrics")
     return cleanse_texts(rows, "lyrics", "cleaned").select("row_no", "cleaned")
 
 
 def tokenize_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased tokens of every cleansed corpus text, split at each white-space character."""
     rows = table(spark, data_dir, "base_corpus").select("row_no", "lyrics")
     return tokenize_texts(cleanse_texts(rows), "cleaned", "tokens").select("row_no", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every corpus text without English stop words, order and repeats kept."""
     rows = table(spark, data_dir, "base_corpus").select("row_no", "lyrics")
     toks = tokenize_texts(cleanse_texts(rows), "cleaned", "tokens")
     return _remove_stop_words(toks, "tokens", "filtered", english_stop_words()).select("row_no", "filtered")
 
 
 def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Porter2 stems of the stop-word-free tokens of every corpus text."""
     rows = table(spark, data_dir, "base_corpus").select("row_no", "lyrics")
     return prepare_stems(rows, "lyrics", "stems").select("row_no", "stems")
 
