@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from versecraft.operators.search import flatten_search_pages, invalid_hits
 from versecraft.session import job_dir
@@ -47,3 +48,18 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine side output of :func:`stream_flatten_search_pages`."""
     out = job_dir(spark, data_dir, "stream", "search_pages")
     return read_batches(spark, f"{out}/quarantine", REJECT_SCHEMA)
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search run and reason, quarantined pages and items from the stream's side output.
+
+    Runs the page stream first (a no-op when nothing new has landed), so the
+    counts cover every page landed so far; a failing run shows up as a spike of
+    one reason.
+    """
+    stream_flatten_search_pages(spark, data_dir)
+    rejects = stream_quarantine(spark, data_dir)
+    return rejects.groupBy("run_id", "reason").agg(
+        F.count(F.when(F.col("position").isNull(), 1)).alias("pages"),
+        F.count("position").alias("items"),
+    )
