@@ -171,10 +171,14 @@ def train_and_evaluate(
     test = rows.filter(~is_train("row_no", cfg.train_ratio, cfg.seed))
 
     prep = PipelineModel(stages=preparation_stages(labels))
+    # Prepared once, written to the shared checkpoint folder (cutting the
+    # stemming lineage, so a lost executor re-reads instead of re-stemming),
+    # and kept in memory for the fold and refit passes.
     prepared = (
         prep.transform(train)
         .select("row_no", "label", "stems")
         .withColumn("fold", fold_of("row_no", cfg.num_folds, cfg.seed))
+        .checkpoint(eager=True)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
