@@ -129,3 +129,64 @@ def test_extract_page_lyrics(spark, sf001):
         row = got.loc[p.fetch_id]
         assert (row.text if isinstance(row.text, str) else None) == text
         assert (None if pd.isna(row.selector) else int(row.selector)) == sel
+
+
+def test_metrics_from_scores(spark, sf001):
+    scores = scoring.score_corpus_probabilities(spark, sf001).toPandas()
+    labels = text_steps.encode_genre_labels(spark, sf001).toPandas().drop_duplicates("row_no")
+    rows = scores.merge(labels[["row_no", "label_id"]], on="row_no")
+    assert len(rows) == len(scores)
+    ev = scoring.evaluate_saved_classifier(spark, sf001).first()
+    assert ev.n_rows == len(rows) and ev.n_correct == int((rows.label_id == rows.predicted_label).sum())
+    cm = scoring.confusion_matrix(spark, sf001).toPandas()
+    exp = rows.groupby(["label_id", "predicted_label"]).size()
+    got = cm.set_index(["label_id", "predicted_label"]).n_rows
+    assert got.sort_index().to_dict() == exp.sort_index().to_dict()
+    pr = scoring.per_genre_precision_recall(spark, sf001).toPandas().set_index("label_id")
+    assert len(pr) == 9
+    for k, r in pr.iterrows():
+        tp = int(((rows.label_id == k) & (rows.predicted_label == k)).sum())
+        support, predicted = int((rows.label_id == k).sum()), int((rows.predicted_label == k).sum())
+        assert (r.support, r.predicted, r.true_positives) == (support, predicted, tp)
+        if predicted and support:
+            p, q = tp / predicted, tp / support
+            assert math.isclose(r.f1, 0.0 if p + q == 0 else 2 * p * q / (p + q), rel_tol=1e-12)
+
+
+def test_distribution_and_json_follow_predictions(spark, sf001):
+    import json
+
+    pred = scoring.predict_genres(spark, sf001).toPandas().set_index("request_id")
+    dist = scoring.predicted_class_distribution(spark, sf001).toPandas()
+    assert set(dist.request_id) == set(pred[pred.status == "ok"].index)
+    for rid, g in dist.groupby("request_id"):
+        assert list(g.sort_values("label_id").label_id) == sorted(g.label_id)
+        assert abs(g.pct.sum() - 100) <= 0.05
+        probs = dict(pred.loc[rid].probabilities)
+        assert all(math.isclose(probs[gn], p, rel_tol=1e-12) for gn, p in zip(g.genre, g.probability))
+    answers = scoring.prediction_json_records(spark, sf001).toPandas().set_index("request_id")
+    for rid, a in answers.answer.items():
+        doc = json.loads(a)
+        if pred.loc[rid].status == "ok":
+            assert doc["predicted_genre"] == pred.loc[rid].predicted_genre and len(doc["probabilities"]) == 8
+        else:
+            assert doc == {"error": "No lyrics provided"}
+
+
+def test_fitted_word_vectors_cover_vocabulary(spark, sf001):
+    from versecraft.plans import training
+
+    fitted = training.fit_word_vectors(spark, sf001, vector_size=16).toPandas()
+    vocab = profiles.word_vector_vocabulary(spark, sf001).toPandas()
+    assert set(fitted.word) == set(vocab.word) and "" in set(fitted.word)
+    assert all(len(v) == 16 and np.isfinite(v).all() for v in fitted.vector)
+
+
+def test_fitted_classifier_shape(spark, sf001):
+    from versecraft.plans import training
+
+    rows = training.fit_genre_classifier(spark, sf001).toPandas().sort_values("label_id")
+    assert list(rows.label_id) == list(range(len(rows)))
+    assert all(len(c) == 32 for c in rows.coefficients)
+    present = rows.intercept.notna()
+    assert abs(rows.intercept[present].sum()) < 1e-6
