@@ -190,3 +190,15 @@ def test_fitted_classifier_shape(spark, sf001):
     assert all(len(c) == 32 for c in rows.coefficients)
     present = rows.intercept.notna()
     assert abs(rows.intercept[present].sum()) < 1e-6
+
+
+def test_label_vocabulary_overlap(spark, sf001, stems):
+    vocab = {l: {t for ts in g.stems for t in ts if t != ""} for l, g in stems.groupby("label_id")}
+    got = profiles.label_vocabulary_overlap(spark, sf001).toPandas()
+    expected = {}
+    for a in vocab:
+        for b in vocab:
+            if a < b and vocab[a] & vocab[b]:
+                inter = len(vocab[a] & vocab[b])
+                expected[(a, b)] = (len(vocab[a]), len(vocab[b]), inter, inter / len(vocab[a] | vocab[b]))
+    assert {(r.label_a, r.label_b): (r.stems_a, r.stems_b, r.shared_stems, pytest.approx(r.jaccard)) for r in got.itertuples()} == expected

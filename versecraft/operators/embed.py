@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_LIMIT = 256 << 20
 
 
-def vector_dims(vectors: DataFrame, vector_col: str = "vector") -> int:
-    """Width of the vectors in a word-vector table."""
-    return int(vectors.select(F.max(F.size(vector_col))).first()[0] or 0)
-
-
 def vocabulary_stats(vectors: DataFrame, vector_col: str = "vector") -> tuple[int, int]:
     """(words, width) of a word-vector table, in one pass."""
     row = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("d")).first()

@@ -295,3 +295,46 @@ def split_text_leakage(spark: SparkSession, data_dir: str, ratio: float = 0.8, s
         F.col("leaked_rows").cast("bigint"),
         (F.col("leaked_rows") / F.col("test_rows")).alias("leaked_share"),
     )
+
+
+def label_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of labels, how much of their stem vocabularies they share (Jaccard).
+
+    Labels whose vocabularies overlap heavily are the ones word vectors cannot
+    tell apart.  Each distinct stem is reduced to the set of labels using it
+    (at most the label count), stems are counted per label set (at most
+    2^labels sets), and only those few sets are expanded into label pairs, so
+    no per-stem pairs are ever emitted.
+    """
+    stems = corpus_stems(spark, data_dir)
+    pairs = stems.select("label_id", F.explode("stems").alias("stem")).filter(F.col("stem") != "").distinct()
+    per_stem = pairs.groupBy("stem").agg(F.sort_array(F.collect_set("label_id")).alias("labels"))
+    per_set = per_stem.groupBy("labels").agg(F.count(F.lit(1)).alias("n"))
+    vocab = per_set.select(F.explode("labels").alias("label_id"), "n").groupBy("label_id").agg(
+        F.sum("n").alias("stems")
+    )
+    shared = (
+        per_set.select(
+            F.explode(
+                F.flatten(
+                    F.transform(
+                        "labels",
+                        lambda a: F.transform(
+                            F.filter("labels", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b"))
+                        ),
+                    )
+                )
+            ).alias("p"),
+            "n",
+        )
+        .groupBy(F.col("p.a").alias("label_a"), F.col("p.b").alias("label_b"))
+        .agg(F.sum("n").alias("shared_stems"))
+    )
+    va = vocab.select(F.col("label_id").alias("label_a"), F.col("stems").alias("stems_a"))
+    vb = vocab.select(F.col("label_id").alias("label_b"), F.col("stems").alias("stems_b"))
+    out = shared.join(va, "label_a").join(vb, "label_b")
+    return out.select(
+        "label_a", "label_b", F.col("stems_a").cast("bigint"), F.col("stems_b").cast("bigint"),
+        F.col("shared_stems").cast("bigint"),
+        (F.col("shared_stems") / (F.col("stems_a") + F.col("stems_b") - F.col("shared_stems"))).alias("jaccard"),
+    )
