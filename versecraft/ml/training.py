@@ -56,7 +56,7 @@ class TrainConfig:
     seed: int = 42
     train_ratio: float = 0.8
     num_folds: int = 5
-    parallelism: int = 4
+    parallelism: int = 6
     learner: str = "logistic_regression"
 
     def with_(self, **kw) -> "TrainConfig":
@@ -189,14 +189,18 @@ def train_and_evaluate(
         estimator = Pipeline(stages=[w2v, clf])
         tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
         with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
+            # With one grid point the winner is known up front, so its refit on
+            # all training rows runs alongside the fold fits.
+            early_refit = pool.submit(estimator.fit, prepared, grid[0]) if len(grid) == 1 else None
             scores = list(pool.map(lambda t: fold_score(estimator, grid[t[0]], prepared, t[1]), tasks))
-        fold_rows = [(g, f, n, acc) for (g, f), (n, acc) in zip(tasks, scores)]
+            fold_rows = [(g, f, n, acc) for (g, f), (n, acc) in zip(tasks, scores)]
+            avg_metrics = [
+                sum(acc for (g, _), (_, acc) in zip(tasks, scores) if g == i) / cfg.num_folds
+                for i in range(len(grid))
+            ]
+            best_index = max(range(len(grid)), key=lambda i: (avg_metrics[i], -i))
+            best = early_refit.result() if early_refit else estimator.fit(prepared, grid[best_index])
         fold_metrics = spark.createDataFrame(fold_rows, "grid_index INT, fold INT, n_rows BIGINT, accuracy DOUBLE")
-        avg_metrics = [
-            sum(acc for (g, _), (_, acc) in zip(tasks, scores) if g == i) / cfg.num_folds for i in range(len(grid))
-        ]
-        best_index = max(range(len(grid)), key=lambda i: (avg_metrics[i], -i))
-        best = estimator.fit(prepared, grid[best_index])
         model = PipelineModel(stages=list(prep.stages) + list(best.stages) + [GenreDecoder(labels=labels)])
         test_scores = model.transform(test).agg(
             F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
