@@ -1,15 +1,17 @@
-"""Score texts with a stored genre classifier: word-vector table + weight table.
+"""Score texts by genre, one output row per input row.
 
-Text goes through the classifier's preparation (cleanse, tokenize, stop words,
-stem), is embedded with the word-vector table and scored with the weight table.
-Blank texts (NULL, empty, white space only) are not scored: they come back with
-``status = 'blank'`` and NULL scores, so no row is lost.
+Two routes: :func:`score_texts` uses a stored classifier given as tables (word
+vectors + weights): text goes through the classifier's preparation (cleanse,
+tokenize, stop words, stem), is embedded with the word-vector table and scored
+with the weight table.  :func:`score_with_model` uses a fitted MLlib pipeline.
+Either way blank texts (NULL, empty, white space only) are not scored: they
+come back with ``status = 'blank'`` and NULL scores, so no row is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versecraft.functions.scoring import display_pct
@@ -19,10 +21,8 @@ from versecraft.operators.labels import LabelSet
 from versecraft.operators.prepare import prepare_stems
 from versecraft.operators.score import score_vectors
 
-SCORE_COLUMNS = ["predicted_label", "predicted_genre", "confidence_pct", "probabilities"]
-
-
 def status(text: Column | str) -> Column:
+    """'blank' for NULL, empty or white-space-only text, else 'ok'."""
     return F.when(is_blank(text), F.lit("blank")).otherwise(F.lit("ok"))
 
 
