@@ -9,7 +9,7 @@ use per-partition top-k before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versecraft.functions.dates import release_year
@@ -137,25 +137,24 @@ def token_count_quantiles_by_genre(spark: SparkSession, data_dir: str, accuracy:
     )
 
 
-def duplicate_lyrics_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts held by two or more distinct corpus rows.
+def groups_of_equal_texts(rows: DataFrame, text: Column) -> DataFrame:
+    """Groups of rows (distinct row_no) whose ``text`` values are equal, two rows or more.
 
     A first pass groups 32-byte SHA-256 digests instead of whole texts to find
     candidate texts; only rows of candidates then go through the exact grouping
     by text, so the full corpus never shuffles its texts and the result stays
     exact under digest collisions.
     """
-    rows = table(spark, data_dir, "base_corpus").filter(F.col("lyrics").isNotNull())
-    keyed = rows.withColumn("_d", F.sha2("lyrics", 256))
+    keyed = rows.withColumn("_t", text).filter(F.col("_t").isNotNull()).withColumn("_d", F.sha2("_t", 256))
     candidates = (
         keyed.select("_d", "row_no").distinct()
         .groupBy("_d").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= 2).select("_d")
     )
     dup_rows = keyed.join(candidates, "_d", "left_semi").select(
-        "_d", "lyrics", "row_no", "artist_name", "genre"
+        "_d", "_t", "row_no", "artist_name", "genre"
     ).distinct()
-    key = ["_d", "lyrics"]
+    key = ["_d", "_t"]
     # Copies share a row_no, so after the distinct step a plain count is the
     # number of distinct rows; artist and genre counts dedupe their pairs first.
     groups = (
@@ -173,6 +172,21 @@ def duplicate_lyrics_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_lyrics_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts held by two or more distinct corpus rows (exact text: case, spaces, Unicode)."""
+    return groups_of_equal_texts(table(spark, data_dir, "base_corpus"), F.col("lyrics"))
+
+
+def normalized_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts equal after the classifier's cleansing and lower-casing, held by two or more rows.
+
+    These near copies (differing only in case, punctuation, accents or spacing)
+    look like one text to the model, so they leak across a train / test split
+    just as exact copies do.
+    """
+    return groups_of_equal_texts(table(spark, data_dir, "base_corpus"), F.lower(T.cleanse("lyrics")))
+
+
 def conflicting_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs (exact artist and title) whose rows carry two or more label ids.
 
