@@ -158,3 +158,20 @@ def test_best_lyrics_prefers_lookup_then_page(spark, sf001):
     assert (merged.loc[~has_lookup & has_page, "source"] == "page").all()
     assert merged.loc[~has_lookup & ~has_page, "source"].isna().all()
     assert merged.loc[~has_lookup & ~has_page, "lyrics_b"].isna().all()
+
+
+def test_fit_or_load_start_up(spark, sf0001, tmp_path):
+    from versecraft.plans import training
+
+    where = job_dir(spark, str(tmp_path), "served")
+    os.makedirs(where, exist_ok=True)
+    first = training.fit_or_load_classifier(spark, sf0001, where).first()
+    assert first.action == "trained" and 0.0 <= first.test_accuracy <= 1.0 and first.n_labels >= 2
+    again = training.fit_or_load_classifier(spark, sf0001, where).first()
+    assert (again.action, again.test_accuracy, again.n_labels) == ("loaded", None, first.n_labels)
+
+    partial = job_dir(spark, str(tmp_path), "partial")
+    load_model(where).write().overwrite().save(f"{partial}/model")  # model written, no completion marker
+    assert not is_complete(spark, partial)
+    assert training.fit_or_load_classifier(spark, sf0001, partial).first().action == "trained"
+    assert is_complete(spark, partial)
