@@ -202,3 +202,17 @@ def test_label_vocabulary_overlap(spark, sf001, stems):
                 inter = len(vocab[a] & vocab[b])
                 expected[(a, b)] = (len(vocab[a]), len(vocab[b]), inter, inter / len(vocab[a] | vocab[b]))
     assert {(r.label_a, r.label_b): (r.stems_a, r.stems_b, r.shared_stems, pytest.approx(r.jaccard)) for r in got.itertuples()} == expected
+
+
+def test_prediction_drift_by_day(spark, sf001):
+    pred = scoring.predict_genres(spark, sf001).toPandas()
+    ok = pred[pred.status == "ok"].copy()
+    ok["day"] = pd.to_datetime(ok.received_at).dt.date
+    exp = ok.groupby(["day", "predicted_label"]).size()
+    got = scoring.prediction_drift_by_day(spark, sf001).toPandas()
+    assert got.set_index(["day", "predicted_label"]).n_requests.sort_index().to_dict() == exp.sort_index().to_dict()
+    for _, g in got.groupby("day"):
+        assert math.isclose(g.share.sum(), 1.0, rel_tol=1e-9)
+    shares = profiles.genre_balance(spark, sf001).toPandas().set_index("label_id").share
+    for _, r in got.iterrows():
+        assert math.isclose(r.corpus_share, shares[r.predicted_label], rel_tol=1e-12)

@@ -112,3 +112,31 @@ def prediction_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "request_id", F.when(F.col("status") == F.lit("ok"), ok).otherwise(err).alias("answer")
     )
+
+
+def prediction_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of received_at, each predicted genre's share of the day's scored requests,
+    next to that genre's share of the labelled corpus, to watch the served model drift.
+
+    Blank requests are left out.  The per-day totals join back on the day, a
+    key with one row per day, so no day's requests gather in one task.
+    """
+    labels = label_set(spark, data_dir)
+    scored = _scored_requests(spark, data_dir).filter(F.col("status") == F.lit("ok"))
+    per_genre = scored.groupBy(F.to_date("received_at").alias("day"), "predicted_label").agg(
+        F.count(F.lit(1)).alias("n_requests")
+    )
+    per_day = per_genre.groupBy("day").agg(F.sum("n_requests").alias("day_requests"))
+    corpus = table(spark, data_dir, "base_corpus")
+    balance = corpus.groupBy(labels.encode("genre").alias("predicted_label")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    ).select(
+        "predicted_label",
+        (F.col("_rows") / corpus.select(F.count(F.lit(1))).scalar()).alias("corpus_share"),
+    )
+    out = per_genre.join(per_day, "day").join(balance, "predicted_label", "left")
+    return out.select(
+        "day", "predicted_label", labels.decode("predicted_label").alias("predicted_genre"),
+        F.col("n_requests").cast("bigint"), (F.col("n_requests") / F.col("day_requests")).alias("share"),
+        F.coalesce("corpus_share", F.lit(0.0)).alias("corpus_share"),
+    )
