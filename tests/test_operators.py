@@ -240,3 +240,14 @@ def test_lookup_store_merges_batches_idempotently(spark, tmp_path):
     merge_lookups(spark, store, df)
     final = merge_lookups(spark, store, df)
     assert sorted(final.collect()) == sorted(latest_lookups(df).collect())
+
+
+def test_cli_resolves_jobs():
+    from versecraft.cli import resolve
+    from versecraft.plans import scoring
+    from versecraft.streaming import search_pages
+
+    assert resolve("scoring.predict_genres") is scoring.predict_genres
+    assert resolve("search_pages.stream_flatten_search_pages") is search_pages.stream_flatten_search_pages
+    with pytest.raises(SystemExit):
+        resolve("scoring.no_such_job")
