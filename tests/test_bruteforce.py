@@ -216,3 +216,16 @@ def test_prediction_drift_by_day(spark, sf001):
     shares = profiles.genre_balance(spark, sf001).toPandas().set_index("label_id").share
     for _, r in got.iterrows():
         assert math.isclose(r.corpus_share, shares[r.predicted_label], rel_tol=1e-12)
+
+
+def test_landing_delay_by_channel(spark, sf001):
+    req = spark.read.parquet(f"{sf001}/score_requests.parquet").toPandas()
+    req["delay"] = (pd.to_datetime(req.ingested_at) - pd.to_datetime(req.received_at)).dt.total_seconds()
+    got = scoring.landing_delay_by_channel(spark, sf001).toPandas().set_index("channel")
+    for channel, g in req.groupby("channel"):
+        r = got.loc[channel]
+        d = g.delay.to_numpy()
+        assert r["rows"] == len(d) and math.isclose(r.max_delay_s, d.max(), rel_tol=1e-9)
+        for q, v in ((0.5, r.p50_delay_s), (0.99, r.p99_delay_s)):
+            assert (d < v).mean() <= q + 0.01 and (d <= v).mean() >= q - 0.01
+        assert math.isclose(r.late_share, (d > 72 * 3600).mean(), abs_tol=1e-12)

@@ -140,3 +140,22 @@ def prediction_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_requests").cast("bigint"), (F.col("n_requests") / F.col("day_requests")).alias("share"),
         F.coalesce("corpus_share", F.lit(0.0)).alias("corpus_share"),
     )
+
+
+def landing_delay_by_channel(spark: SparkSession, data_dir: str, limit_hours: int = 72) -> DataFrame:
+    """Per channel, landed rows, approximate median / 99th percentile / maximum of the delay
+    (seconds) between received_at and ingested_at, and the share landing later than
+    ``limit_hours`` — the data to size the retry dedup's watermark from.
+    """
+    requests = table(spark, data_dir, "score_requests")
+    delay = F.unix_micros("ingested_at") - F.unix_micros("received_at")
+    rows = requests.select("channel", (delay / 1e6).alias("delay_s"))
+    return rows.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("delay_s", [0.5, 0.99], 10_000).alias("_q"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.avg((F.col("delay_s") > limit_hours * 3600).cast("double")).alias("late_share"),
+    ).select(
+        "channel", "rows", F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p99_delay_s"),
+        "max_delay_s", "late_share",
+    )
