@@ -61,10 +61,14 @@ def prepare_stems(
     out_col: str = "stems",
     stop_words: list[str] | None = None,
     keep_steps: bool = False,
+    spread_input: bool = True,
 ) -> DataFrame:
-    """Cleanse -> tokenize -> remove stop words -> stem, dropping rows without text."""
+    """Cleanse -> tokenize -> remove stop words -> stem, dropping rows without text.
+
+    ``spread_input=False`` when the caller has already spread a narrow input.
+    """
     ship_package(df.sparkSession)
-    out = cleanse_texts(spread(df), text_col, "_cleaned")
+    out = cleanse_texts(spread(df) if spread_input else df, text_col, "_cleaned")
     out = tokenize_texts(out, "_cleaned", "_tokens")
     out = remove_stop_words(out, "_tokens", "_filtered", stop_words)
     out = stem_texts(out, "_filtered", out_col)

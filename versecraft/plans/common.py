@@ -33,4 +33,4 @@ def corpus_stems(spark: SparkSession, data_dir: str, labels: LabelSet | None = N
     rows = corpus_rows(spark, data_dir).select(
         "_row", "row_no", labels.encode("genre").alias("label_id"), "lyrics"
     )
-    return prepare_stems(rows, "lyrics", "stems").drop("lyrics")
+    return prepare_stems(rows, "lyrics", "stems", spread_input=False).drop("lyrics")
