@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versecraft.llm import decontamination, hosts, licenses, mixing, pii, sharding, simhash
+from versecraft.llm import decontamination, hosts, language, licenses, mixing, pii, quality, sharding, simhash, toxicity
 from versecraft.sources.tables import table_path
 
 N_SHARDS = 24
+LEAST_SCORE = 0.3  # from which a document counts as label 1
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
@@ -65,3 +66,43 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         pii.spans_text(F.col("spans")).alias("spans"),
         F.transform("spans", lambda s: s["score"]).alias("scores"),
     )
+
+
+def fold(id_col: str, n_folds: int) -> Column:
+    """Fold of a row by the CRC-32 of its id as text; rows without an id are in fold 0."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % n_folds, F.lit(0))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model of the documents outside fold 1 of 3."""
+    docs = read(spark, data_dir, "documents")
+    model = language.train(docs.where(fold("doc_id", 3) != 1))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model of the labelled documents outside fold 0 of 5."""
+    described = quality.describe_texts(read(spark, data_dir, "documents")).checkpoint()
+    labels = read(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    scored = quality.score_quality(described, quality.train(described, labels, "quality"))
+    return _with_prediction(scored, fold("doc_id", 5) == 0)
+
+
+def toxicity_network(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.Network:
+    """Network trained on the labelled documents outside fold 2 of 4."""
+    labels = read(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
+    return toxicity.train(docs, labels, "toxic")
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_network(spark, data_dir, docs))
+    return _with_prediction(scored, fold("doc_id", 4) == 2)
+
+
+def _with_prediction(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
+    )
