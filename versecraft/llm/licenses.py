@@ -76,12 +76,13 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
     spark = ordinary.sparkSession
     notices = [(text, float(i)) for i, texts in enumerate(TEMPLATES.values()) for text in texts]
     notices = spark.createDataFrame(notices, "text STRING, label DOUBLE")
-    plain = (
-        ordinary.where(~F.col("text").ilike("%licen%") & (F.length("text") <= MAX_TRAINING_CHARS))
-        .select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(2 * TRAINING_PARAGRAPHS)
-        .select("text", F.lit(float(NONE)).alias("label"), (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("fit"))
-        .checkpoint()
-    )
+    place = F.xxhash64("text")
+    plain = ordinary.where(~F.col("text").ilike("%licen%") & (F.length("text") <= MAX_TRAINING_CHARS)).select("text")
+    # Different paragraphs are counted by their hashes, so that only the chosen texts are shuffled.
+    last = plain.select(place.alias("h")).distinct().orderBy("h").limit(2 * TRAINING_PARAGRAPHS).agg(F.max("h")).first()[0]
+    plain = plain.where(place <= F.lit(last).cast("long")).distinct().orderBy("text").select(
+        "text", F.lit(float(NONE)).alias("label"), (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("fit")
+    ).checkpoint()
     prepared = Pipeline(stages=features()).fit(notices)
     # A template counts as much as a hundred ordinary paragraphs.
     rows = notices.withColumn("weight", F.lit(100.0)).unionByName(plain.where("fit").select("text", "label", F.lit(1.0).alias("weight")))
