@@ -13,7 +13,7 @@ from versecraft.operators.search import flatten_search_pages
 from versecraft.plans.common import table
 from versecraft.plans.scoring import distinct_requests
 from versecraft.session import job_dir
-from versecraft.sources.models import is_complete, load_model, save_model
+from versecraft.sources.models import load_model, newest_version, save_model
 from versecraft.streaming.landing import read_batches, read_landing
 from versecraft.streaming.requests import (
     DEDUP_SCHEMA,
@@ -92,10 +92,10 @@ def test_training_beats_majority_and_reloads(spark, sf001, tmp_path):
 
     where = job_dir(spark, str(tmp_path), "model")
     os.makedirs(where, exist_ok=True)
-    assert not is_complete(spark, where)
+    assert not newest_version(spark, where)
     save_model(spark, result.model, where)
     save_model(spark, result.model, where)
-    assert is_complete(spark, where)
+    assert newest_version(spark, where)
     texts = table(spark, sf001, "score_requests").select("request_id", "lyrics").limit(50)
     a = result.model.transform(texts).select("request_id", "prediction", "probability").collect()
     b = load_model(where).transform(texts).select("request_id", "prediction", "probability").collect()
@@ -172,6 +172,6 @@ def test_fit_or_load_start_up(spark, sf0001, tmp_path):
 
     partial = job_dir(spark, str(tmp_path), "partial")
     load_model(where).write().overwrite().save(f"{partial}/model")  # model written, no completion marker
-    assert not is_complete(spark, partial)
+    assert not newest_version(spark, partial)
     assert training.fit_or_load_classifier(spark, sf0001, partial).first().action == "trained"
-    assert is_complete(spark, partial)
+    assert newest_version(spark, partial)

@@ -106,3 +106,10 @@ def test_scrubbing_matches_python_re(spark, texts):
         assert spaces == re.sub(r"\s+", " ", text)
         assert ascii_only == re.sub(r"[^\x00-\x7F]+", "", text)
         assert tags == re.sub(r"\[.*?\]", "", text)
+
+
+def test_inline_end_tags_leave_blocks_open():
+    from versecraft.functions.html_text import first_container_text
+
+    for html in ('<span><div class="lyrics">a</span>b</div>c', '<b><div class="lyrics">a</b>b</div>c'):
+        assert first_container_text(html, [("div", "lyrics")]) == ("ab", 1)

@@ -28,6 +28,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     MultilayerPerceptronClassifier,
+    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -51,36 +52,26 @@ class TrainConfig:
     step_size: float = 0.025
     word2vec_iterations: int = 1
     max_sentence_length: int = 1000
-    word2vec_partitions: int | None = None
-    rows_per_word2vec_partition: int = 100_000
+    word2vec_partitions: int = 8  # tasks that train on their own rows and are averaged; the same for any corpus
     seed: int = 42
     train_ratio: float = 0.8
     num_folds: int = 5
-    parallelism: int = 6
+    parallelism: int = 2  # fits at once; the driver holds a Word2Vec model for each
     learner: str = "logistic_regression"
 
     def with_(self, **kw) -> "TrainConfig":
         return replace(self, **kw)
 
 
-def word2vec_partitions(cfg: TrainConfig, rows: int, cores: int) -> int:
-    """Word2Vec training tasks: the configured number, else one per
-    ``rows_per_word2vec_partition`` training rows (one for small corpora, which
-    keeps small fits repeatable), capped by the cluster's cores."""
-    if cfg.word2vec_partitions:
-        return cfg.word2vec_partitions
-    return max(1, min(cores, -(-rows // cfg.rows_per_word2vec_partition)))
-
-
-def word2vec(cfg: TrainConfig, partitions: int = 1) -> Word2Vec:
+def word2vec(cfg: TrainConfig) -> Word2Vec:
     return Word2Vec(
         inputCol="stems", outputCol="features", vectorSize=cfg.vector_sizes[0], minCount=cfg.min_count,
         windowSize=cfg.window_size, stepSize=cfg.step_size, maxIter=cfg.word2vec_iterations,
-        maxSentenceLength=cfg.max_sentence_length, numPartitions=partitions, seed=cfg.seed,
+        maxSentenceLength=cfg.max_sentence_length, numPartitions=cfg.word2vec_partitions, seed=cfg.seed,
     )
 
 
-LEARNERS = ("logistic_regression", "random_forest", "decision_tree", "perceptron")
+LEARNERS = ("logistic_regression", "random_forest", "decision_tree", "perceptron", "one_vs_rest")
 
 
 def learner(cfg: TrainConfig, n_classes: int = 9):
@@ -103,6 +94,8 @@ def learner(cfg: TrainConfig, n_classes: int = 9):
         return MultilayerPerceptronClassifier(
             layers=[cfg.vector_sizes[0], 64, n_classes], maxIter=cfg.max_iters[0], seed=cfg.seed, **common
         )
+    if name == "one_vs_rest":  # gives no class probabilities
+        return OneVsRest(classifier=LogisticRegression(regParam=cfg.reg_params[0], maxIter=cfg.max_iters[0]), **common)
     raise ValueError(f"unknown learner {name!r}; choose one of {LEARNERS}")
 
 
@@ -113,11 +106,11 @@ def param_grid(w2v: Word2Vec, clf, cfg: TrainConfig) -> list[dict]:
     return grid.build()
 
 
-def build_pipeline(labels: list[str], cfg: TrainConfig = TrainConfig(), classifier=None) -> Pipeline:
+def build_pipeline(labels: list[str], cfg: TrainConfig = TrainConfig()) -> Pipeline:
     """All stages in order: encode, cleanse, tokenize, stop words, stem, Word2Vec, learner, decode."""
     return Pipeline(
         stages=preparation_stages(labels)
-        + [word2vec(cfg), classifier or learner(cfg, len(labels)), GenreDecoder(labels=labels)]
+        + [word2vec(cfg), learner(cfg, len(labels)), GenreDecoder(labels=labels)]
     )
 
 
@@ -170,7 +163,8 @@ def train_and_evaluate(
     train = rows.filter(is_train("row_no", cfg.train_ratio, cfg.seed))
     test = rows.filter(~is_train("row_no", cfg.train_ratio, cfg.seed))
 
-    prep = PipelineModel(stages=preparation_stages(labels))
+    *steps, w2v, clf, decoder = build_pipeline(labels, cfg).getStages()
+    prep = PipelineModel(stages=steps)
     # Prepared once, written to the shared checkpoint folder (cutting the
     # stemming lineage, so a lost executor re-reads instead of re-stemming),
     # and kept in memory for the fold and refit passes.
@@ -183,8 +177,6 @@ def train_and_evaluate(
     )
     try:
         train_rows = prepared.count()
-        parts = word2vec_partitions(cfg, train_rows, spark.sparkContext.defaultParallelism)
-        w2v, clf = word2vec(cfg, parts), learner(cfg, len(labels))
         grid = param_grid(w2v, clf, cfg)
         estimator = Pipeline(stages=[w2v, clf])
         tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
@@ -201,7 +193,7 @@ def train_and_evaluate(
             best_index = max(range(len(grid)), key=lambda i: (avg_metrics[i], -i))
             best = early_refit.result() if early_refit else estimator.fit(prepared, grid[best_index])
         fold_metrics = spark.createDataFrame(fold_rows, "grid_index INT, fold INT, n_rows BIGINT, accuracy DOUBLE")
-        model = PipelineModel(stages=list(prep.stages) + list(best.stages) + [GenreDecoder(labels=labels)])
+        model = PipelineModel(stages=list(prep.stages) + list(best.stages) + [decoder])
         test_scores = model.transform(test).agg(
             F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
         ).first()

@@ -99,7 +99,7 @@ def score_with_model(df: DataFrame, model, key_col: str, text_col: str, labels:
         (
             F.map_from_arrays(F.slice(names, 1, F.size(probs)), probs)
             if probs is not None
-            else F.lit(None).cast("map<string,double>")
+            else F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<double>"))
         ).alias("probabilities"),
     )
     blank = flagged.filter(F.col("status") == F.lit("blank")).select(

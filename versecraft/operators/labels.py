@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from versecraft.functions import labels as L
 
-# A label set larger than this is not a classifier's label set; refuse to
-# bring it to the driver.
-MAX_LABELS = 10_000
-
 
 @dataclass(frozen=True)
 class LabelSet:
@@ -23,9 +19,7 @@ class LabelSet:
 
     @classmethod
     def from_table(cls, labels: DataFrame, unknown: str = L.UNKNOWN) -> "LabelSet":
-        rows = labels.select("label_id", "genre").orderBy("label_id").limit(MAX_LABELS + 1).collect()
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"label table has more than {MAX_LABELS} rows")
+        rows = labels.select("label_id", "genre").collect()
         top = max((r.label_id for r in rows), default=-1)
         genres = [None] * (top + 1)
         for r in rows:

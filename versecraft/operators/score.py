@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 
 from versecraft.functions.scoring import argmax, dot, softmax
 
-MAX_CLASSES = 10_000
-
 
 def weights_value(weights: DataFrame) -> Column:
     """array<struct<label_id, intercept, coefficients>> in label order, as a scalar subquery."""
     rows = F.struct("label_id", "intercept", "coefficients")
-    guarded = F.when(
-        F.count(F.lit(1)) <= MAX_CLASSES, F.sort_array(F.collect_list(rows))
-    ).otherwise(F.raise_error(F.lit("classifier has too many classes to score in-line")))
-    return weights.select(guarded.alias("w")).scalar()
+    return weights.select(F.sort_array(F.collect_list(rows)).alias("w")).scalar()
 
 
 def score_vectors(

@@ -32,7 +32,6 @@ from versecraft.operators.search import (
 )
 from versecraft.plans.common import table
 from versecraft.session import job_dir
-from versecraft.sources.csv import read_corpus_csv, write_corpus_csv
 from versecraft.sources.lookup_store import merge_lookups
 
 HITS_PER_RUN = 200
@@ -178,10 +177,10 @@ def merged_corpus(base: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole corpus build: quarantine, new labelled set, merged corpus written as CSV and read back.
+    """Whole corpus build: quarantine, new labelled set, merged corpus written and read back.
 
-    The merged file keeps the corpus order: base rows by row_no, then new rows
-    by (run_id, hit_rank); the sort is range-partitioned, so it scales.
+    The columns give the corpus order: base rows by row_no, then new rows by
+    (run_id, hit_rank).  ``corpus_files`` writes a corpus as CSV.
     """
     out = job_dir(spark, data_dir, "corpus_build")
     parsed = parse_pages(table(spark, data_dir, "search_pages")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -192,15 +191,8 @@ def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         parsed.unpersist()
     merged = merged_corpus(table(spark, data_dir, "base_corpus"), spark.read.parquet(f"{out}/new_tracks"))
-    schema = (
-        "source STRING, row_no BIGINT, run_id BIGINT, hit_rank INT, artist_name STRING, "
-        "track_name STRING, release_date BIGINT, genre STRING, lyrics STRING"
-    )
-    ordered = merged.orderBy(
-        F.when(F.col("source") == "base", 0).otherwise(1), "row_no", "run_id", "hit_rank"
-    )
-    write_corpus_csv(ordered, f"{out}/merged")
-    return read_corpus_csv(spark, f"{out}/merged", schema)
+    merged.write.mode("overwrite").parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
 
 
 def collection_yield_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

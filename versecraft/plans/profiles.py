@@ -184,7 +184,20 @@ def normalized_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame
     look like one text to the model, so they leak across a train / test split
     just as exact copies do.
     """
-    return groups_of_equal_texts(table(spark, data_dir, "base_corpus"), F.lower(T.cleanse("lyrics")))
+    return groups_of_equal_texts(table(spark, data_dir, "base_corpus"), F.lower(T.cleanse("lyrics"))).drop("row_nos")
+
+
+def duplicate_lyrics_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(first_row_no, row_no) for every corpus row whose exact text another row has too.
+
+    Names the group by its smallest row_no, like ``duplicate_lyrics_groups``, but with a
+    row per member, so a group of any size stays spread over tasks.
+    """
+    rows = table(spark, data_dir, "base_corpus").where("lyrics IS NOT NULL")
+    rows = rows.select("row_no", F.sha2("lyrics", 256).alias("digest"), F.octet_length("lyrics").alias("size")).distinct()
+    groups = rows.groupBy("digest", "size").agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last"))
+    groups = groups.where("first_row_no < last").drop("last")
+    return rows.join(groups, ["digest", "size"]).select("first_row_no", "row_no")
 
 
 def conflicting_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ tokens to the vocabulary; the weights ride along with the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versecraft.functions.scoring import display_pct
@@ -114,6 +114,11 @@ def prediction_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def utc_day(at: str) -> Column:
+    """UTC date of a timestamp, in a session of any time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
+
+
 def prediction_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of received_at, each predicted genre's share of the day's scored requests,
     next to that genre's share of the labelled corpus, to watch the served model drift.
@@ -123,7 +128,7 @@ def prediction_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labels = label_set(spark, data_dir)
     scored = _scored_requests(spark, data_dir).filter(F.col("status") == F.lit("ok"))
-    per_genre = scored.groupBy(F.to_date("received_at").alias("day"), "predicted_label").agg(
+    per_genre = scored.groupBy(utc_day("received_at").alias("day"), "predicted_label").agg(
         F.count(F.lit(1)).alias("n_requests")
     )
     per_day = per_genre.groupBy("day").agg(F.sum("n_requests").alias("day_requests"))

@@ -6,6 +6,5 @@ WITH rows AS (
   FROM base_corpus WHERE lyrics IS NOT NULL
 )
 SELECT min(row_no) AS first_row_no, count(DISTINCT row_no) AS n_rows,
-       count(DISTINCT artist_name) AS n_artists, count(DISTINCT genre) AS n_genres,
-       list_sort(list(DISTINCT row_no)) AS row_nos
+       count(DISTINCT artist_name) AS n_artists, count(DISTINCT genre) AS n_genres
 FROM rows GROUP BY t HAVING count(DISTINCT row_no) >= 2

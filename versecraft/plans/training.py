@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from versecraft.ml.training import (
     model_statistics,
     train_and_evaluate,
     word2vec,
-    word2vec_partitions,
 )
 from versecraft.operators.classify import score_with_model, status
 from versecraft.operators.embed import embed_tokens
@@ -30,7 +29,7 @@ from versecraft.operators.split import fold_of, is_train
 from versecraft.plans.common import corpus_stems, label_set, table
 from versecraft.plans.scoring import distinct_requests
 from versecraft.session import job_dir
-from versecraft.sources.models import is_complete, load_model, save_model
+from versecraft.sources.models import load_model, mark_complete, new_version, newest_version, save_model
 
 STANDARD_TRAINING = TrainConfig()
 
@@ -47,18 +46,15 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 
 
 def fit_word_vectors(
-    spark: SparkSession, data_dir: str, vector_size: int = 500, min_count: int = 0, partitions: int | None = None
+    spark: SparkSession, data_dir: str, vector_size: int = 500, min_count: int = 0, partitions: int = STANDARD_TRAINING.word2vec_partitions
 ) -> DataFrame:
     """Skip-gram word vectors fitted on the prepared stems of every corpus text.
 
-    Standard settings (window 5, one pass, step 0.025, seed 42,
-    sentences cut at 1000 tokens); training tasks follow the corpus size.
+    Standard settings (window 5, one pass, step 0.025, seed 42, sentences cut at 1000 tokens).
     """
-    stems = corpus_stems(spark, data_dir).select("stems").persist(StorageLevel.MEMORY_AND_DISK)
+    stems = corpus_stems(spark, data_dir).select("stems")
     cfg = STANDARD_TRAINING.with_(vector_sizes=(vector_size,), min_count=min_count, word2vec_partitions=partitions)
-    parts = word2vec_partitions(cfg, stems.count(), spark.sparkContext.defaultParallelism)
-    model = word2vec(cfg, parts).fit(stems)
-    stems.unpersist()
+    model = word2vec(cfg).fit(stems)
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 
 
@@ -71,21 +67,19 @@ def fit_genre_classifier(
     get a NULL intercept and zero coefficients.
     """
     stems = corpus_stems(spark, data_dir)
-    emb = embed_tokens(stems, "stems", table(spark, data_dir, "word_vectors"), key_col="_row", carry=["label_id"])
-    data = emb.select(F.col("label_id").cast("double").alias("label"), array_to_vector("vector").alias("features"))
+    vectors = embed_tokens(stems, "stems", table(spark, data_dir, "word_vectors"), key_col="_row", carry=["label_id"])
+    vectors = vectors.select("label_id", "vector").checkpoint()
+    # Numbered without gaps for the fit: a class without rows would shift all intercepts.
+    present = sorted(r.label_id for r in vectors.select("label_id").distinct().collect())
+    number = F.array_position(F.array(*map(F.lit, present)), F.col("label_id")) - 1
+    data = vectors.select(number.cast("double").alias("label"), array_to_vector("vector").alias("features"))
     lr = LogisticRegression(
-        regParam=reg_param, maxIter=max_iter, tol=1e-6, family="multinomial", standardization=True,
+        regParam=reg_param, maxIter=max_iter, tol=1e-9, family="multinomial", standardization=True,
         elasticNetParam=0.0, fitIntercept=True,
     )
     model = lr.fit(data)
-    k = model.numClasses
-    coef = model.coefficientMatrix.toArray().tolist()
-    icpt = model.interceptVector.toArray().tolist()
-    present = {r.label_id for r in emb.select("label_id").distinct().collect()}
-    rows = [
-        (i, float(icpt[i]) if i in present else None, [float(x) for x in coef[i]] if i in present else [0.0] * len(coef[i]))
-        for i in range(k)
-    ]
+    fitted = dict(zip(present, zip(model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist())))
+    rows = [(i, *fitted.get(i, (None, [0.0] * model.numFeatures))) for i in range(present[-1] + 1)]
     return spark.createDataFrame(rows, "label_id INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>")
 
 
@@ -93,15 +87,22 @@ def _tag(cfg: TrainConfig) -> str:
     return hashlib.sha1(repr(cfg).encode("utf-8")).hexdigest()[:10]
 
 
+def _fingerprint(corpus: DataFrame) -> str:
+    """Changes with any row added to, dropped from or changed in the corpus."""
+    row = corpus.agg(F.count(F.lit(1)), F.sum(F.xxhash64("row_no", "genre", "lyrics").cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def training_dir(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
-    return job_dir(spark, data_dir, "training", _tag(cfg))
+    """Folder of the runs with these settings on the corpus as it is now."""
+    return job_dir(spark, data_dir, "training", _tag(cfg), _fingerprint(table(spark, data_dir, "base_corpus")))
 
 
 def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
-    """Train, cross-validate and evaluate; write model and metrics; return the artifact folder."""
+    """Train, cross-validate and evaluate; write model and metrics to a new folder, marked complete last; return it."""
     labels = list(label_set(spark, data_dir).genres)
     result = train_and_evaluate(spark, table(spark, data_dir, "base_corpus"), labels, cfg)
-    out = training_dir(spark, data_dir, cfg)
+    out = new_version(training_dir(spark, data_dir, cfg))
     result.fold_metrics.write.mode("overwrite").parquet(f"{out}/folds")
     points = spark.createDataFrame(
         grid_rows(result.grid, cfg.vector_sizes[0]),
@@ -121,14 +122,14 @@ def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD
         "metric STRING, value DOUBLE, n_rows BIGINT",
     )
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    save_model(spark, result.model, out)
+    result.model.write().save(f"{out}/model")
+    mark_complete(spark, out)
     return out
 
 
 def trained(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
     """Artifact folder of a complete training run, training first if there is none."""
-    out = training_dir(spark, data_dir, cfg)
-    return out if is_complete(spark, out) else run_training(spark, data_dir, cfg)
+    return newest_version(spark, training_dir(spark, data_dir, cfg)) or run_training(spark, data_dir, cfg)
 
 
 def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
@@ -161,7 +162,7 @@ def best_grid_point(spark: SparkSession, data_dir: str, cfg: TrainConfig = STAND
 def classifier_statistics(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> DataFrame:
     """Best cross-validated accuracy and the refitted model's settings."""
     out = trained(spark, data_dir, cfg)
-    stats = model_statistics(load_model(out))
+    stats = model_statistics(PipelineModel.load(f"{out}/model"))
     best = spark.read.parquet(f"{out}/summary").agg(F.max("mean_accuracy").alias("best_metric"))
     return best.select(
         "best_metric",
@@ -179,6 +180,18 @@ def train_with_alternative_classifier(
     return spark.read.parquet(f"{out}/metrics").select(F.lit(learner).alias("learner"), "metric", "value", "n_rows")
 
 
+def predict_without_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre of every distinct request by a learner that gives no probabilities (one-vs-rest).
+
+    Its held-out accuracy is in the run's metrics table.
+    """
+    model = PipelineModel.load(f"{trained(spark, data_dir, STANDARD_TRAINING.with_(learner='one_vs_rest'))}/model")
+    labels = list(label_set(spark, data_dir).genres)
+    requests = distinct_requests(table(spark, data_dir, "score_requests"))
+    scored = score_with_model(requests, model, "request_id", "lyrics", labels, carry=["received_at"])
+    return scored.select("request_id", "received_at", "status", "predicted_label", "predicted_genre", "probabilities")
+
+
 def _n_classes(model) -> int:
     for stage in model.stages:
         if hasattr(stage, "numClasses"):
@@ -189,12 +202,12 @@ def _n_classes(model) -> int:
 def fit_or_load_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Start-up: load the model saved at ``model_dir`` if complete, else train and save it there."""
     where = model_dir or job_dir(spark, data_dir, "served_model")
-    if is_complete(spark, where):
+    if newest_version(spark, where):
         model = load_model(where)
         row = ("loaded", None, _n_classes(model))
     else:
         out = trained(spark, data_dir)
-        model = load_model(out)
+        model = PipelineModel.load(f"{out}/model")
         save_model(spark, model, where)
         acc = spark.read.parquet(f"{out}/metrics").filter(F.col("metric") == "test_accuracy").first()["value"]
         row = ("trained", acc, _n_classes(model))
@@ -212,7 +225,7 @@ def _request_scores(model, requests: DataFrame, suffix: str) -> DataFrame:
 
 def save_and_reload_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the in-memory model and of its saved copy reloaded in a new session, side by side."""
-    model = load_model(trained(spark, data_dir))
+    model = PipelineModel.load(f"{trained(spark, data_dir)}/model")
     where = job_dir(spark, data_dir, "reload_check")
     save_model(spark, model, where)
     other = spark.newSession()

@@ -1,7 +1,7 @@
 """A stored table of latest text lookups, merged batch by batch.
 
 Each merge writes a new version folder ``v=<n>`` holding the merged table and
-the ids of every lookup merged so far, then marks it complete; readers take the
+the ids of the lookups it added, then marks it complete; readers take the
 newest complete version.  Lookups already merged are skipped, so rerunning a
 merge over the same rows changes nothing and writes no new version, and a
 merge cut short leaves the previous version in force.
@@ -43,7 +43,7 @@ def current(spark: SparkSession, store: str) -> tuple[int | None, DataFrame | No
     return (
         v,
         spark.read.schema(STORE_SCHEMA).parquet(f"{store}/v={v}/table"),
-        spark.read.schema("lookup_id BIGINT").parquet(f"{store}/v={v}/merged_ids"),
+        spark.read.schema("lookup_id BIGINT").parquet(*(f"{store}/v={n}/merged_ids" for n in versions)),
     )
 
 
@@ -58,7 +58,7 @@ def merge_lookups(spark: SparkSession, store: str, lookups: DataFrame) -> DataFr
         if fresh.isEmpty():
             return table
         table_new = upsert_lookups(table, fresh)
-        ids = merged.unionByName(fresh.select("lookup_id"))
+        ids = fresh.select("lookup_id")
         nxt = version + 1
     out = f"{store}/v={nxt}"
     table_new.write.mode("overwrite").parquet(f"{out}/table")
