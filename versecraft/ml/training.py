@@ -114,9 +114,9 @@ def build_pipeline(labels: list[str], cfg: TrainConfig = TrainConfig()) -> Pipel
     )
 
 
-def labelled_rows(corpus: DataFrame) -> DataFrame:
-    """Corpus rows that can be learned from: non-NULL text, keyed by row_no."""
-    return corpus.filter(F.col("lyrics").isNotNull()).select("row_no", "genre", "lyrics")
+def labelled_rows(corpus: DataFrame, key_col: str = "row_no") -> DataFrame:
+    """Corpus rows that can be learned from: non-NULL text, with the key that decides their side and fold."""
+    return corpus.filter(F.col("lyrics").isNotNull()).select(F.col(key_col).alias("key"), "genre", "lyrics")
 
 
 @dataclass
@@ -126,6 +126,7 @@ class TrainingResult:
     fold_metrics: DataFrame  # grid_index, fold, n_rows, accuracy
     avg_metrics: list[float]
     test_accuracy: float
+    test_counts: list[tuple[int, int, int]]  # label, predicted label, held-out rows
     test_rows: int
     train_rows: int
     cfg: TrainConfig
@@ -156,12 +157,15 @@ def fold_score(estimator: Pipeline, params: dict, prepared: DataFrame, fold: int
 
 
 def train_and_evaluate(
-    spark: SparkSession, corpus: DataFrame, labels: list[str], cfg: TrainConfig = TrainConfig()
+    spark: SparkSession, corpus: DataFrame, labels: list[str], cfg: TrainConfig = TrainConfig(), key_col: str = "row_no"
 ) -> TrainingResult:
-    """Split, cross-validate on the training side, refit the best point, score held-out rows."""
-    rows = labelled_rows(corpus)
-    train = rows.filter(is_train("row_no", cfg.train_ratio, cfg.seed))
-    test = rows.filter(~is_train("row_no", cfg.train_ratio, cfg.seed))
+    """Split, cross-validate on the training side, refit the best point, score held-out rows.
+
+    Rows with the same ``key_col`` lie on one side of the split and in one fold.
+    """
+    rows = labelled_rows(corpus, key_col)
+    train = rows.filter(is_train("key", cfg.train_ratio, cfg.seed))
+    test = rows.filter(~is_train("key", cfg.train_ratio, cfg.seed))
 
     *steps, w2v, clf, decoder = build_pipeline(labels, cfg).getStages()
     prep = PipelineModel(stages=steps)
@@ -170,8 +174,7 @@ def train_and_evaluate(
     # and kept in memory for the fold and refit passes.
     prepared = (
         prep.transform(train)
-        .select("row_no", "label", "stems")
-        .withColumn("fold", fold_of("row_no", cfg.num_folds, cfg.seed))
+        .select("label", "stems", fold_of("key", cfg.num_folds, cfg.seed).alias("fold"))
         .checkpoint(eager=True)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -194,15 +197,14 @@ def train_and_evaluate(
             best = early_refit.result() if early_refit else estimator.fit(prepared, grid[best_index])
         fold_metrics = spark.createDataFrame(fold_rows, "grid_index INT, fold INT, n_rows BIGINT, accuracy DOUBLE")
         model = PipelineModel(stages=list(prep.stages) + list(best.stages) + [decoder])
-        test_scores = model.transform(test).agg(
-            F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
-        ).first()
+        counts = model.transform(test).groupBy(F.col("label").cast("int"), F.col("prediction").cast("int")).count().collect()
     finally:
         prepared.unpersist()
+    test_rows = sum(n for *_, n in counts)
     return TrainingResult(
         model=model, grid=grid, fold_metrics=fold_metrics, avg_metrics=avg_metrics,
-        test_accuracy=float(test_scores["acc"]) if test_scores["n"] else None,
-        test_rows=int(test_scores["n"]), train_rows=int(train_rows), cfg=cfg,
+        test_accuracy=sum(n for label, predicted, n in counts if label == predicted) / test_rows if test_rows else None,
+        test_counts=[tuple(r) for r in counts], test_rows=test_rows, train_rows=int(train_rows), cfg=cfg,
     )
 
 

@@ -30,6 +30,11 @@ class LabelSet:
     def unknown_id(self) -> int:
         return self.genres.index(self.unknown)
 
+    @property
+    def known(self) -> list[str]:
+        """The genre names other than the unknown one."""
+        return [g for g in self.genres if g is not None and g != self.unknown]
+
     def encode(self, c: Column | str) -> Column:
         col = F.col(c) if isinstance(c, str) else c
         pairs = [x for i, g in enumerate(self.genres) if g is not None for x in (F.lit(g), F.lit(i))]

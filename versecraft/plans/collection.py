@@ -13,7 +13,7 @@ The flow of one collection run, as lazy Spark plans:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versecraft.functions import text as T
@@ -255,3 +255,45 @@ def attach_best_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_lyrics(
         table(spark, data_dir, "search_pages"), table(spark, data_dir, "lyric_texts"), table(spark, data_dir, "lyric_pages")
     )
+
+
+def genre_share_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per searched genre and release decade, how many tracks were collected and how many
+    survived cleaning, with their shares of the genre, to see periods that collection favours.
+    """
+    tracks = collected_tracks(table(spark, data_dir, "search_pages"), table(spark, data_dir, "lyric_texts")).checkpoint()
+    both = tracks.select("genre", release_year("release_date").alias("year"), F.lit(False).alias("kept")).unionAll(
+        cleaned_tracks(tracks).select("genre", "release_year", F.lit(True))
+    )
+    counts = both.groupBy("genre", (F.col("year") - F.col("year") % 10).alias("decade")).agg(
+        F.count_if(~F.col("kept")).alias("collected"), F.count_if("kept").alias("kept")
+    )
+    genre = Window.partitionBy("genre")  # a row per decade
+    share = lambda c: F.try_divide(F.col(c), F.sum(c).over(genre)).alias(f"{c}_share")
+    return counts.select("genre", "decade", "collected", "kept", share("collected"), share("kept"))
+
+
+def lyrics_fetch_worklist(spark: SparkSession, data_dir: str, base: str = PAGE_BASE) -> DataFrame:
+    """Tracks among the first hits that have no text from a lookup or a stored page yet.
+
+    Each comes with its page address, its number of hits, and when and how the last
+    tries ended.  Only pages of tracks without a looked-up text are parsed.
+    """
+    pages = table(spark, data_dir, "lyric_pages")
+    hits = first_hits(table(spark, data_dir, "search_pages"))
+    tracks = hits.where("artist_name IS NOT NULL AND track_name IS NOT NULL").groupBy("artist_name", "track_name").agg(
+        F.count(F.lit(1)).alias("n_hits")
+    )
+    lookups = latest_lookups(table(spark, data_dir, "lyric_texts"))
+    unknown = (
+        tracks.join(lookups, ["artist_name", "track_name"], "left")
+        .where("lyrics IS NULL")
+        .select("artist_name", "track_name", "n_hits", F.col("fetched_at").alias("last_lookup_at"))
+        .checkpoint()
+    )
+    urls = unknown.select(T.page_url(base, "artist_name", "track_name").alias("url"))
+    asked = pages.join(urls, "url", "left_semi")
+    last = asked.groupBy("url").agg(F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_page_status"))
+    return attach_page_text(unknown, asked, base).where("page_text IS NULL").join(last, "url", "left").select(
+        "artist_name", "track_name", "url", "n_hits", "last_lookup_at", "last_page_status"
+    )

@@ -72,7 +72,8 @@ def flag_blank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("request_id", "ingested_at", status("lyrics").alias("status"))
 
 
-def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request with its status and scores by the stored classifier."""
     requests = distinct_requests(table(spark, data_dir, "score_requests"))
     return score_texts(
         requests, "request_id", "lyrics", table(spark, data_dir, "word_vectors"),
@@ -82,7 +83,7 @@ def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted genre, confidence and per-genre probabilities of every distinct request."""
-    return _scored_requests(spark, data_dir).select(
+    return scored_requests(spark, data_dir).select(
         "request_id", "received_at", "status", "predicted_label", "predicted_genre",
         "confidence_pct", "probabilities",
     )
@@ -91,7 +92,7 @@ def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scored request, one row per genre with its probability and display percentage."""
     labels = label_set(spark, data_dir)
-    ok = _scored_requests(spark, data_dir).filter(F.col("status") == F.lit("ok"))
+    ok = scored_requests(spark, data_dir).filter(F.col("status") == F.lit("ok"))
     pairs = ok.select(
         "request_id", F.explode(F.arrays_zip("class_ids", "class_probabilities")).alias("z")
     )
@@ -106,7 +107,7 @@ def predicted_class_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 def prediction_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's answer as the JSON document a scoring service returns."""
-    scored = _scored_requests(spark, data_dir)
+    scored = scored_requests(spark, data_dir)
     ok = F.to_json(F.struct("predicted_genre", "probabilities"))
     err = F.to_json(F.struct(F.lit("No lyrics provided").alias("error")))
     return scored.select(
@@ -127,7 +128,7 @@ def prediction_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     key with one row per day, so no day's requests gather in one task.
     """
     labels = label_set(spark, data_dir)
-    scored = _scored_requests(spark, data_dir).filter(F.col("status") == F.lit("ok"))
+    scored = scored_requests(spark, data_dir).filter(F.col("status") == F.lit("ok"))
     per_genre = scored.groupBy(utc_day("received_at").alias("day"), "predicted_label").agg(
         F.count(F.lit(1)).alias("n_requests")
     )

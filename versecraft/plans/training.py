@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from versecraft.ml.training import (
     TrainConfig,
+    TrainingResult,
     grid_rows,
     model_statistics,
     train_and_evaluate,
@@ -83,11 +84,11 @@ def fit_genre_classifier(
     return spark.createDataFrame(rows, "label_id INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>")
 
 
-def _tag(cfg: TrainConfig) -> str:
+def settings_tag(cfg: TrainConfig) -> str:
     return hashlib.sha1(repr(cfg).encode("utf-8")).hexdigest()[:10]
 
 
-def _fingerprint(corpus: DataFrame) -> str:
+def corpus_fingerprint(corpus: DataFrame) -> str:
     """Changes with any row added to, dropped from or changed in the corpus."""
     row = corpus.agg(F.count(F.lit(1)), F.sum(F.xxhash64("row_no", "genre", "lyrics").cast("decimal(38,0)"))).first()
     return f"{row[0]}-{row[1]}"
@@ -95,17 +96,15 @@ def _fingerprint(corpus: DataFrame) -> str:
 
 def training_dir(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
     """Folder of the runs with these settings on the corpus as it is now."""
-    return job_dir(spark, data_dir, "training", _tag(cfg), _fingerprint(table(spark, data_dir, "base_corpus")))
+    return job_dir(spark, data_dir, "training", settings_tag(cfg), corpus_fingerprint(table(spark, data_dir, "base_corpus")))
 
 
-def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
-    """Train, cross-validate and evaluate; write model and metrics to a new folder, marked complete last; return it."""
-    labels = list(label_set(spark, data_dir).genres)
-    result = train_and_evaluate(spark, table(spark, data_dir, "base_corpus"), labels, cfg)
-    out = new_version(training_dir(spark, data_dir, cfg))
+def save_run(spark: SparkSession, result: TrainingResult, where: str) -> str:
+    """Write a run's model and metrics to a new folder below ``where``, marked complete last; return it."""
+    out = new_version(where)
     result.fold_metrics.write.mode("overwrite").parquet(f"{out}/folds")
     points = spark.createDataFrame(
-        grid_rows(result.grid, cfg.vector_sizes[0]),
+        grid_rows(result.grid, result.cfg.vector_sizes[0]),
         "grid_index INT, vector_size INT, reg_param DOUBLE, max_iter INT",
     )
     summary = points.join(
@@ -122,11 +121,20 @@ def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD
         "metric STRING, value DOUBLE, n_rows BIGINT",
     )
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    counts = spark.createDataFrame(result.test_counts, "label_id INT, predicted_label INT, n_rows BIGINT")
+    counts.write.mode("overwrite").parquet(f"{out}/confusion")
     result.model.write().save(f"{out}/model")
     mark_complete(spark, out)
     return out
 
 
+def run_training(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
+    """Train, cross-validate and evaluate on the base corpus; return the folder with the model and metrics."""
+    labels = list(label_set(spark, data_dir).genres)
+    result = train_and_evaluate(spark, table(spark, data_dir, "base_corpus"), labels, cfg)
+    return save_run(spark, result, training_dir(spark, data_dir, cfg))
+
+
 def trained(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
     """Artifact folder of a complete training run, training first if there is none."""
     return newest_version(spark, training_dir(spark, data_dir, cfg)) or run_training(spark, data_dir, cfg)

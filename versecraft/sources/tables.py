@@ -26,6 +26,7 @@ SCHEMAS: dict[str, str] = {
         "request_id BIGINT, received_at TIMESTAMP, ingested_at TIMESTAMP, channel STRING, "
         "lyrics STRING"
     ),
+    "request_labels": "review_id BIGINT, request_id BIGINT, genre STRING, reviewed_at TIMESTAMP",
     "genre_labels": "label_id INT, genre STRING",
     "word_vectors": "word STRING, vector ARRAY<FLOAT>",
     "model_weights": "label_id INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>",
