@@ -109,24 +109,24 @@ def test_preparations_share_held_out_rows(spark, sf001):
     assert all(0 <= r.test_accuracy <= 1 for r in rows.values())
 
 
-def test_retrained_model_serves_only_if_better(spark, sf001, monkeypatch, tmp_path):
+def test_retrained_model_serves_only_if_better(spark, sf0001, monkeypatch, tmp_path):
     where = lambda spark, data_dir, *parts: os.path.join(tmp_path, *parts)
     monkeypatch.setattr(retraining, "job_dir", where)
-    genres = retraining.train_on_merged_corpus(spark, sf001, SMALL).collect()
-    corpus = collection.build_training_corpus(spark, sf001).where("lyrics IS NOT NULL")
+    genres = retraining.train_on_merged_corpus(spark, sf0001, SMALL).collect()
+    corpus = collection.build_training_corpus(spark, sf0001).where("lyrics IS NOT NULL")
     assert sum(r.base_rows + r.new_rows for r in genres) == corpus.count()
     assert all(r.recall == (r.n_correct / r.test_rows if r.test_rows else None) for r in genres) and len(genres) == 9
 
     monkeypatch.setattr(retraining, "train_merged", None)  # the model just trained is used again
-    served, retrained = retraining.promote_better_classifier(spark, sf001, SMALL).collect()
+    served, retrained = retraining.promote_better_classifier(spark, sf0001, SMALL).collect()
     assert served.n_rows == retrained.n_rows > 0
     assert (served.chosen, retrained.chosen) == (served.n_correct >= retrained.n_correct, served.n_correct < retrained.n_correct)
 
     answers = lambda df: {r.request_id: (r.status, r.predicted_genre) for r in df.collect()}
-    stored = answers(scoring.predict_genres(spark, sf001))
+    stored = answers(scoring.predict_genres(spark, sf0001))
     [model] = tmp_path.glob("merged_training/*/*/run=*/model")
-    retraining.put_into_service(spark, sf001, str(model))
-    now = answers(retraining.predict_in_service(spark, sf001))
+    retraining.put_into_service(spark, sf0001, str(model))
+    now = answers(retraining.predict_in_service(spark, sf0001))
     assert now.keys() == stored.keys() and now != stored
-    retraining.put_into_service(spark, sf001, None)
-    assert answers(retraining.predict_in_service(spark, sf001)) == stored
+    retraining.put_into_service(spark, sf0001, None)
+    assert answers(retraining.predict_in_service(spark, sf0001)) == stored
