@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from versecraft.ml.training import TrainConfig
+from versecraft.ml.applying import apply_model, fit_on_stems
+from versecraft.ml.training import TrainConfig, learner, word2vec
 from versecraft.operators.embed import embed_tokens
 from versecraft.plans import collection, profiles, training
 from versecraft.plans.common import corpus_stems, table
@@ -52,6 +53,18 @@ def test_learner_without_probabilities(spark, folder, monkeypatch):
     assert all(r.probabilities is None and r.predicted_label is None for r in rows if r.status == "blank")
 
 
+def test_large_vocabulary_is_joined_to_the_same_vectors(spark):
+    rows = spark.createDataFrame(
+        [(0.0, ["a", "b", "a"]), (1.0, ["b", "c"]), (1.0, []), (0.0, ["a"])], "label DOUBLE, stems ARRAY<STRING>"
+    )
+    model = fit_on_stems(word2vec(SMALL.with_(min_count=2)), learner(SMALL), rows)
+    sent, joined = (
+        sorted((r.label, *np.round(r.features.toArray(), 6), r.prediction) for r in apply_model(model, rows, ["label"], limit).collect())
+        for limit in (1 << 20, 0)
+    )
+    assert np.allclose(sent, joined, atol=1e-5)
+
+
 def test_unfinished_save_keeps_the_earlier_model(spark, tmp_path):
     from pyspark.ml import PipelineModel
     from pyspark.ml.feature import NGram

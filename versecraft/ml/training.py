@@ -36,6 +36,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versecraft.ml.applying import apply_model, fit_on_stems
 from versecraft.ml.stages import GenreDecoder, preparation_stages
 from versecraft.operators.split import fold_of, is_train
 
@@ -142,14 +143,14 @@ def grid_rows(grid: list[dict], w2v_size_default: int) -> list[tuple]:
     return out
 
 
-def fold_score(estimator: Pipeline, params: dict, prepared: DataFrame, fold: int) -> tuple[int, float]:
+def fold_score(w2v: Word2Vec, clf, params: dict, prepared: DataFrame, fold: int) -> tuple[int, float]:
     """Fit on every fold but ``fold``, score ``fold``: (rows scored, accuracy).
 
     The fold model is dropped once scored, so the driver holds one fitted
     Word2Vec model per running fit, not one per fold and grid point.
     """
-    model = estimator.fit(prepared.filter(F.col("fold") != fold), params)
-    held = model.transform(prepared.filter(F.col("fold") == fold))
+    model = fit_on_stems(w2v, clf, prepared.filter(F.col("fold") != fold), params)
+    held = apply_model(model, prepared.filter(F.col("fold") == fold), ["label"])
     row = held.agg(
         F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")
     ).first()
@@ -181,23 +182,22 @@ def train_and_evaluate(
     try:
         train_rows = prepared.count()
         grid = param_grid(w2v, clf, cfg)
-        estimator = Pipeline(stages=[w2v, clf])
         tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
         with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
             # With one grid point the winner is known up front, so its refit on
             # all training rows runs alongside the fold fits.
-            early_refit = pool.submit(estimator.fit, prepared, grid[0]) if len(grid) == 1 else None
-            scores = list(pool.map(lambda t: fold_score(estimator, grid[t[0]], prepared, t[1]), tasks))
+            early_refit = pool.submit(fit_on_stems, w2v, clf, prepared, grid[0]) if len(grid) == 1 else None
+            scores = list(pool.map(lambda t: fold_score(w2v, clf, grid[t[0]], prepared, t[1]), tasks))
             fold_rows = [(g, f, n, acc) for (g, f), (n, acc) in zip(tasks, scores)]
             avg_metrics = [
                 sum(acc for (g, _), (_, acc) in zip(tasks, scores) if g == i) / cfg.num_folds
                 for i in range(len(grid))
             ]
             best_index = max(range(len(grid)), key=lambda i: (avg_metrics[i], -i))
-            best = early_refit.result() if early_refit else estimator.fit(prepared, grid[best_index])
+            best = early_refit.result() if early_refit else fit_on_stems(w2v, clf, prepared, grid[best_index])
         fold_metrics = spark.createDataFrame(fold_rows, "grid_index INT, fold INT, n_rows BIGINT, accuracy DOUBLE")
         model = PipelineModel(stages=list(prep.stages) + list(best.stages) + [decoder])
-        counts = model.transform(test).groupBy(F.col("label").cast("int"), F.col("prediction").cast("int")).count().collect()
+        counts = apply_model(model, test, ["label"]).groupBy(F.col("label").cast("int"), F.col("prediction").cast("int")).count().collect()
     finally:
         prepared.unpersist()
     test_rows = sum(n for *_, n in counts)

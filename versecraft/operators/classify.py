@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from versecraft.functions.scoring import display_pct
 from versecraft.functions.text import is_blank
+from versecraft.ml.applying import apply_model
 from versecraft.operators.embed import embed_tokens
 from versecraft.operators.labels import LabelSet
 from versecraft.operators.prepare import prepare_stems
@@ -88,7 +89,7 @@ def score_with_model(df: DataFrame, model, key_col: str, text_col: str, labels:
     """
     flagged = df.withColumn("status", status(text_col))
     ok = flagged.filter(F.col("status") == F.lit("ok")).select(key_col, *carry, text_col)
-    scored = model.transform(ok)
+    scored = apply_model(model, ok, [key_col, *carry])
     names = F.array(*[F.lit(g) for g in labels])
     probs = vector_to_array("probability") if "probability" in scored.columns else None
     out = scored.select(

@@ -26,10 +26,15 @@ def vocabulary_stats(vectors: DataFrame, vector_col: str = "vector") -> tuple[in
     return int(row["n"]), int(row["d"] or 0)
 
 
+def fits(words: int, dims: int, limit: int) -> bool:
+    """Whether a vocabulary takes at most ``limit`` bytes."""
+    return words * (dims * 4 + 64) <= limit
+
+
 def vocabulary_side(vectors: DataFrame, words: int, dims: int, word_col: str, vector_col: str, limit: int) -> DataFrame:
     """The vocabulary as a join side, broadcast only when its size is within ``limit``."""
     vocab = vectors.select(F.col(word_col).alias("_word"), F.col(vector_col).alias("_vec"))
-    if words * (dims * 4 + 64) <= limit:
+    if fits(words, dims, limit):
         return F.broadcast(vocab)
     return vocab
 

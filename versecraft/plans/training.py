@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versecraft.ml.applying import apply_model
 from versecraft.ml.training import (
     TrainConfig,
     TrainingResult,
@@ -223,7 +224,7 @@ def fit_or_load_classifier(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def _request_scores(model, requests: DataFrame, suffix: str) -> DataFrame:
-    scored = model.transform(requests.select("request_id", "lyrics"))
+    scored = apply_model(model, requests.select("request_id", "lyrics"), ["request_id"])
     return scored.select(
         "request_id",
         F.col("prediction").cast("int").alias(f"label_{suffix}"),
