@@ -75,7 +75,7 @@ class Leanings:
 
     @staticmethod
     def _lean(found: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-        having = np.zeros((2, LEAN_BUCKETS))
+        having = np.zeros((2, LEAN_BUCKETS), np.float32)
         for buckets, label in zip(found, y):
             having[int(label), buckets] += 1
         lean = np.log((having[1] + 1) / (y.sum() + 2)) - np.log((having[0] + 1) / (len(y) - y.sum() + 2))
@@ -210,6 +210,10 @@ class Network:
             odds.append(self.run(x[np.minimum(place, high - 1) - low], (place < end).astype(np.float32)))
         return np.split(np.concatenate(odds), np.cumsum([len(s) for s in starts])[:-1])
 
+    def odds_by_text(self, texts: list[Words], at_once: int = 64) -> list[np.ndarray]:
+        """``window_odds`` of many texts, a few at a time to save memory."""
+        return [o for at in range(0, len(texts), at_once) for o in self.window_odds(texts[at : at + at_once])]
+
     def scores(self, texts: list) -> np.ndarray:
         """Probability of label 1 per text; 0 for a text without a letter."""
         odds = self.window_odds([Words((t or "").encode("utf-8"), self.lean, self.codes) for t in texts])
@@ -234,17 +238,18 @@ def fit(texts: list[str], labels: np.ndarray, looks: int = 2, steps: int = 150,
     known: list[Words] = [None] * len(y)
     part = np.arange(len(y)) % parts
     words, heads = ([np.unique(r[i]) for r in read] for i in (0, 1))
+    net.lean = Leanings(words, heads, y)
     for k in range(parts):
         others = np.flatnonzero(part != k)
         lean = Leanings([words[i] for i in others], [heads[i] for i in others], y[others])
         for i in np.flatnonzero(part == k):
             known[i] = Words(data[i], lean, net.codes)
-    net.lean = Leanings(words, heads, y)
+    del data, read, words, heads
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items()}
     step = 0
     for look in range(looks):
         if look:
-            worst = [int(o.argmax()) for o in net.window_odds(known)]
+            worst = [int(o.argmax()) for o in net.odds_by_text(known)]
         else:
             worst = [int(np.argmax([w.given[s : s + WINDOW, :2].sum() for s in window_starts(len(w.ids))])) for w in known]
         chosen = list(enumerate(worst))
@@ -267,7 +272,7 @@ def fit(texts: list[str], labels: np.ndarray, looks: int = 2, steps: int = 150,
                 size = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
                 net.p[name] -= (0.02 * size).astype(np.float32)
     # From the worst window to the probability that the text is toxic.
-    worst = np.array([o.max() for o in net.window_odds(known)], np.float64)
+    worst = np.array([o.max() for o in net.odds_by_text(known)], np.float64)
     soft = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
     for _ in range(50):
         p = sigmoid(net.slope * worst + net.shift)
