@@ -60,8 +60,9 @@ def find_leaks(
     placeholders the item has; their values must map consistently.
 
     Items or documents without words match nothing; an item shorter than a window is
-    found only as a whole document; equal items are each reported; repeated documents
-    are reported once per id and text; a null id is reported as null; empty tables give
+    found only as a whole document, and one with over ``MAX_PLACEHOLDERS`` placeholders
+    in each window not at all; equal items are each reported; repeated documents are
+    reported once per id and text; a null id is reported as null; empty tables give
     no rows; other columns are ignored.
     """
     questions, slots = _benchmark_windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("_text")))
