@@ -21,14 +21,25 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_code_length_is_the_sum_of_symbol_costs():
-    counts = np.zeros((3, 3, 3))
-    counts[0, 0, 1] = 3  # after (0, 0): 1 three times, 2 once
-    counts[0, 0, 2] = 1
-    bits = language.code_table(counts)
-    assert bits[0, 0, 1] == pytest.approx(-np.log2(3 / 6))
-    # Symbol 0 was never seen: escapes from all three contexts, then one of three symbols.
-    assert bits[0, 0, 0] == pytest.approx(-np.log2((2 / 6) ** 3 / 3))
-    assert bits[1, 2, 1] == pytest.approx(-np.log2(3 / 6))  # unseen contexts cost nothing
+    # After four zeros: 1 three times, 2 once.
+    tree = language.ByteTree(np.array([1, 2]), np.array([3, 1]))
+    seen, never, elsewhere = tree.bits(np.array([1, 0, 0x0908070601]))
+    assert seen == pytest.approx(-np.log2(3 / 6))
+    # Byte 0 was never seen: escapes from all five contexts, then one of 256 bytes.
+    assert never == pytest.approx(-np.log2((2 / 6) ** 5 / 256))
+    assert elsewhere == pytest.approx(-np.log2(3 / 6))  # unseen contexts cost nothing
+
+
+def test_small_languages_in_other_scripts(spark):
+    # Made-up corpus: much text with over 63 different bytes, and a few lines in scripts that share no letter with it.
+    latin = " ".join(chr(c) * 3 for c in [*range(33, 127), *range(0xE0, 0xFF)])
+    known = {"th": "แมวนั่งอยู่บนเสื่อในบ้าน", "lo": "ແມວນັ່ງຢູ່ເທິງເສື່ອໃນເຮືອນ", "hi": "बिल्ली घर में चटाई पर बैठी है", "mr": "मांजर घरात चटईवर बसले आहे"}
+    rows = [(latin, "xx")] * 200 + [(t, lang) for lang, t in known.items()]
+    model = language.train(spark.createDataFrame(rows, "text STRING, lang STRING"))
+    new = {"th": "เสื่ออยู่ในบ้าน", "lo": "ເສື່ອຢູ່ໃນເຮືອນ", "hi": "चटाई घर में है", "mr": "चटई घरात आहे"}
+    docs = spark.createDataFrame(list(new.items()), "doc_id STRING, text STRING")
+    found = language.identify_languages(docs, model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {lang: lang for lang in new}
 
 
 def test_odd_texts_have_no_language(spark):

@@ -1,11 +1,12 @@
 """Language identification by prediction by partial matching over bytes.
 
-Each language has a tree of byte contexts up to two bytes deep, with the counts of
-what followed.  A byte costs -log2 of its probability after the longest context in
-which it was seen; each shorter context entered costs an escape, whose probability is
-the share of new bytes in that context (method C).  Trees stay as trained, so a byte's
-cost after two others is a fixed number: one table look-up per byte and language gives
-the exact code length of a text.  The language with the shortest code wins.
+Each language has a tree of byte contexts up to four bytes deep, with the counts of
+what followed; four bytes hold a whole character of any script in everyday use.  A byte
+costs -log2 of its probability after the longest context in which it was seen; each
+shorter context entered costs an escape, whose probability is the share of new bytes
+in that context (method C).  Trees stay as trained, so a byte's cost after four others
+is a fixed number, and equal places of many texts are looked up once.  The language
+with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -21,28 +22,33 @@ from pyspark.sql import functions as F
 from versecraft.llm.arrow import ROWS_AT_ONCE, map_texts
 from versecraft.session import ship_package
 
-ALPHABET = 64  # symbols: the most frequent bytes, and one for all others
-PIECE = 1 << 20  # bytes of a text looked up at a time
+DEPTH = 4  # bytes of the longest context
+PIECE = 1 << 20  # bytes of text looked up at a time, and different places counted before they are passed on
 UNKNOWN = "und"
-START = b"\n\n"  # context of a text's first byte
+START = b"\n" * DEPTH  # context of a text's first byte
 
 LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
-def triples(data: bytes) -> np.ndarray:
-    """Each byte after the first two, together with the two before it."""
-    b = np.frombuffer(data, np.uint8).astype(np.uint32)
-    return (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
+def grams(data: bytes) -> np.ndarray:
+    """Each byte after the first ``DEPTH``, together with those before it."""
+    b = np.frombuffer(data, np.uint8).astype(np.int64)
+    n = max(len(b) - DEPTH, 0)
+    out = b[:n].copy()
+    for k in range(1, DEPTH + 1):
+        out = (out << 8) | b[k : k + n]
+    return out
 
 
-def count_triples(rows: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """(lang, triple, n) over all texts, lower-cased; each task adds up its own before the shuffle."""
+def count_grams(rows: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    """(lang, gram, n) over all texts, lower-cased; each task adds up its own before the shuffle."""
     ship_package(rows.sparkSession)
 
-    def merge(parts: list) -> list:
+    def merged(lang: str, parts: list) -> pa.RecordBatch:
         keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return [(keys, np.bincount(inverse, np.concatenate([n for _, n in parts])).astype(np.int64))]
+        n = np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+        return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys), pa.string()), "gram": pa.array(keys), "n": pa.array(n)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, list] = {}
@@ -53,75 +59,106 @@ def count_triples(rows: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                 for lang, text in zip(part.column(lang_col).to_pylist(), part.column(text_col).to_pylist()):
                     texts.setdefault(lang, []).append(text.lower().encode("utf-8"))
                 for lang, some in texts.items():
-                    own = counts.setdefault(lang, [])
-                    own.append(np.unique(triples(START + START.join(some)), return_counts=True))
-                    if sum(len(k) for k, _ in own) > 1_000_000:
-                        own[:] = merge(own)
+                    data = START.join([b"", *some, b""])
+                    for at in range(0, len(data) - DEPTH, PIECE):
+                        own = counts.setdefault(lang, [])
+                        own.append(np.unique(grams(data[at : at + PIECE + DEPTH]), return_counts=True))
+                        if sum(len(k) for k, _ in own) > PIECE:
+                            yield merged(lang, counts.pop(lang))
         for lang, own in counts.items():
-            (keys, n), = merge(own)
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(keys)), "triple": pa.array(keys.astype(np.int32)), "n": pa.array(n),
-            })
-
-    counted = rows.select(lang_col, text_col).mapInArrow(run, "lang STRING, triple INT, n BIGINT")
-    return counted.groupBy("lang", "triple").agg(F.sum("n").alias("n"))
-
-
-def code_table(counts: np.ndarray) -> np.ndarray:
-    """Bits of a symbol after two others, from how often each triple occurred."""
-    p = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for context in (counts.sum((0, 1)), counts.sum(0), counts):
-        seen = context.sum(-1, keepdims=True)
-        kinds = (context > 0).sum(-1, keepdims=True)
-        whole = np.maximum(seen + kinds, 1)
-        p = np.where(context > 0, context / whole, np.where(seen > 0, kinds / whole, 1.0) * p)
-    return -np.log2(p)
+            yield merged(lang, own)
+
+    counted = rows.select(lang_col, text_col).mapInArrow(run, "lang STRING, gram BIGINT, n BIGINT")
+    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each wanted number is among the sorted keys, and where those that are stand."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return found, at[found]
+
+
+class ByteTree:
+    """Contexts of one language that occurred, longest first, with what a byte and an escape cost in them."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        """From different grams and how often each occurred."""
+        self.levels = []
+        for depth in range(DEPTH, -1, -1):
+            keys, inverse = np.unique(keys & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            n = np.bincount(inverse, n, len(keys))
+            contexts, first, kinds = np.unique(keys >> 8, return_index=True, return_counts=True)
+            whole = np.add.reduceat(n, first) + kinds
+            costs = np.log2(np.repeat(whole, kinds) / n).astype(np.float32)
+            self.levels.append((keys, costs, contexts, np.log2(whole / kinds).astype(np.float32)))
+
+    def bits(self, wanted: np.ndarray) -> np.ndarray:
+        """Cost of the last byte of each gram after the others."""
+        total, left = np.zeros(len(wanted)), np.arange(len(wanted))
+        for depth, (keys, costs, contexts, escapes) in zip(range(DEPTH, -1, -1), self.levels):
+            some = wanted[left] & ((1 << 8 * (depth + 1)) - 1)
+            seen, at = find(keys, some)
+            total[left[seen]] += costs[at]
+            left, some = left[~seen], some[~seen]
+            known, at = find(contexts, some >> 8)
+            total[left[known]] += escapes[at]
+        total[left] += 8  # never seen at all: any of 256 bytes
+        return total
 
 
 class LanguageModel:
-    """Frozen code lengths of all languages: ``bits[triple of symbols, language]``."""
-
-    def __init__(self, langs: list[str], symbols: np.ndarray, bits: np.ndarray):
-        self.langs, self.symbols, self.bits = langs, symbols, bits
-
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits per language of a text, lower-cased."""
-        s = self.symbols[np.frombuffer(START + text.lower().encode("utf-8"), np.uint8)]
-        total = np.zeros(len(self.langs))
-        for at in range(0, len(s) - 2, PIECE):
-            some = s[at : at + PIECE + 2]
-            total += self.bits[(some[:-2] * ALPHABET + some[1:-1]) * ALPHABET + some[2:]].sum(0, dtype=np.float64)
+    """The byte trees of all languages."""
+
+    def __init__(self, langs: list[str], trees: list[ByteTree]):
+        self.langs, self.trees = langs, trees
+
+    def code_lengths(self, texts: list[str]) -> np.ndarray:
+        """Bits per text and language, lower-cased."""
+        total = np.zeros((len(texts), len(self.langs)))
+        pieces: list[tuple[int, np.ndarray]] = []
+
+        def add_up() -> None:
+            places, inverse = np.unique(np.concatenate([g for _, g in pieces]), return_inverse=True)
+            starts = np.cumsum([0, *(len(g) for _, g in pieces[:-1])])
+            for k, tree in enumerate(self.trees):
+                np.add.at(total[:, k], [i for i, _ in pieces], np.add.reduceat(tree.bits(places)[inverse], starts))
+            pieces.clear()
+
+        for i, text in enumerate(texts):
+            data = START + text.lower().encode("utf-8")
+            for at in range(0, len(data) - DEPTH, PIECE):
+                pieces.append((i, grams(data[at : at + PIECE + DEPTH])))
+                if sum(len(g) for _, g in pieces) >= PIECE:
+                    add_up()
+        if pieces:
+            add_up()
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and its probability if all were equally likely; ``und`` without a letter."""
-        if not self.langs or text is None or not LETTER.search(text):
-            return UNKNOWN, 0.0
-        bits = self.code_lengths(text)
-        best = int(bits.argmin())
-        return self.langs[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Per text its language and the probability if all were equally likely; ``und`` without a letter."""
+        out = [(UNKNOWN, 0.0)] * len(texts)
+        lettered = [i for i, t in enumerate(texts) if self.langs and t is not None and LETTER.search(t)]
+        for i, bits in zip(lettered, self.code_lengths([texts[i] for i in lettered])):
+            best = int(bits.argmin())
+            out[i] = self.langs[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        return out
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Model of all languages of ``labelled``; rows without a language or text don't count."""
+    """Model of all languages of ``labelled``; rows without a language or text don't count.
+
+    It takes about 12 bytes for each different gram of a language, and is held by the
+    driver and every Python worker.
+    """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    counts = count_triples(rows, "lang", "text").checkpoint()
-    usual = counts.groupBy(F.expr("triple & 255").alias("byte")).agg(F.sum("n").alias("n"))
-    usual = [r["byte"] for r in usual.orderBy(F.desc("n"), "byte").limit(ALPHABET - 1).collect()]
-    symbols = np.full(256, ALPHABET - 1, np.int32)
-    symbols[usual] = np.arange(len(usual))
+    counts = count_grams(rows, "lang", "text").checkpoint()
     langs = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
-    # At most ALPHABET ** 3 rows per language reach the driver.
-    symbol = lambda shift: F.element_at(F.array(*map(F.lit, symbols.tolist())), F.expr(f"((triple >> {shift}) & 255) + 1"))
-    table = counts.groupBy("lang", ((symbol(16) * ALPHABET + symbol(8)) * ALPHABET + symbol(0)).alias("t")).agg(F.sum("n").alias("n"))
-    table = table.toPandas()
-    bits = np.zeros((ALPHABET**3, len(langs)), np.float32)
-    for i, lang in enumerate(langs):
-        own = table[table["lang"] == lang]
-        seen = np.zeros(ALPHABET**3)
-        seen[own["t"].to_numpy()] = own["n"].to_numpy()
-        bits[:, i] = code_table(seen.reshape((ALPHABET,) * 3)).ravel()
-    return LanguageModel(langs, symbols, bits)
+    trees = []
+    for lang in langs:
+        own = counts.where(F.col("lang") == lang).select("gram", "n").toArrow()
+        trees.append(ByteTree(own["gram"].to_numpy(), own["n"].to_numpy()))
+    return LanguageModel(langs, trees)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,5 +172,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
     return map_texts(
-        rows, "_text", PREDICTION, lambda texts: dict(zip(PREDICTION.names, zip(*map(shared.value.predict, texts))))
+        rows, "_text", PREDICTION, lambda texts: dict(zip(PREDICTION.names, zip(*shared.value.predict(texts))))
     )
