@@ -162,6 +162,28 @@ def test_reworded_questions_are_found(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {0, 1}
 
 
+def leaks(spark, question, *texts):
+    items = spark.createDataFrame([(9, question)], "item_id BIGINT, text STRING")
+    return {r.doc_id for r in decontamination.find_leaks(table(spark, list(enumerate(texts))), items).collect()}
+
+
+def test_questions_full_of_numbers_are_found_as_copies(spark):
+    question = "What is 12 + 7 + 9 + 4 + 3?"
+    assert leaks(spark, question, f"Intro. {question} Outro.", "What is 5 + 8 + 1 + 6 + 2?") == {0}
+
+
+def test_names_at_the_start_of_sentences_are_replaced(spark):
+    question = "Tom has 5 apples. Tom buys 3 more apples at the market. How many apples does Tom have now?"
+    assert leaks(spark, question, question.replace("Tom", "Anna"), question.lower(), "Tom has a market. How many apples?") == {0, 1}
+
+
+def test_one_changed_value_does_not_hide_a_copy(spark):
+    question = QUESTION + " Write down each step of the way you took and explain in a few words why the answer must be right."
+    assert leaks(spark, question, question.replace("at 9", "at 7")) == {0}
+    question = "In the shop Tom bought 3 apples and 3 pears for the cake, and then he asked Tom how many were left"
+    assert leaks(spark, question, question.replace("3 apples", "4 apples").replace("3 pears", "7 pears").replace("Tom", "Ben")) == {0}
+
+
 def test_license_families(spark):
     plain = [(i, f"The river number {i} runs past the mill and under the bridge of the town") for i in range(100, 200)]
     notices = {0: "x y\nReleased under the MIT License.", 1: "Licensed under CC BY-NC 4.0", 2: "licensed under the apache license, version 2.0", 3: "All rights reserved."}

@@ -1,10 +1,10 @@
 """Benchmark questions in training documents, also with other numbers, names and units.
 
 Texts become templates: numbers, mid-sentence names and units turn into typed
-placeholders.  Five-word windows of the templates are joined by hash.  Where nearly
-all windows of a question occur in a document, the values behind the placeholders are
-compared: the same value in the question must be the same value throughout the
-document, or it isn't the same question asked anew.
+placeholders.  Five-word windows are joined by hash, as they stand and as templates.
+Where nearly all windows of a question occur in a document, but not word for word, the
+values behind the placeholders are compared: most values that the question repeats must
+be one value throughout the document, or it isn't the same question asked anew.
 
 Built-in functions only.
 """
@@ -16,38 +16,68 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8  # of a question's windows
-MAX_PLACEHOLDERS = 2  # in a window; with more it says too little
+MAX_PLACEHOLDERS = 2  # in a template window; with more it says too little, and only equal values count
+NAME_WEIGHT = 2  # of a repeated name against a repeated number or unit, which may be equal by chance
 BROADCAST_ROWS = 1_000_000  # benchmark windows (16 bytes each) up to which they are broadcast
 
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"  # private-use characters, placed before the value
+CAPITAL = "\ue003"  # before a capitalised word that may be a name or just begin a sentence
+AFTER_MARKS = "\ue004"
 UNITS = (
     "km|m|cm|mm|miles?|feet|foot|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|ounces?|oz|litres?|liters?|l|ml|gallons?|"
     "seconds?|minutes?|min|hours?|h|days?|weeks?|months?|years?|dollars?|cents?|euros?|percent|degrees?"
 )
 
 
-def template_words(text: Column, values: bool = False) -> Column:
-    """Lower-case words of a text, with a placeholder for each number, unit after a number and name.
+def marked_words(text: Column) -> Column:
+    """Lower-case words of a text; a mark before a word says that it is a number, a unit after one or a name.
 
-    With ``values``, what a placeholder stands for follows it in the same word.  A name
-    is a capitalised word after a lower-case word, a number or a comma.
+    A name is a capitalised word after a lower-case word or a comma; other capitalised
+    words, as at the start of a sentence, may be names.
     """
-    put = lambda n: f"${n}" if values else ""
     text = F.regexp_replace(text, r"[.,](?<=[0-9][.,])(?=[0-9])", "")
-    text = F.regexp_replace(text, rf"([0-9]+)[ -]?({UNITS})(?!\p{{L}})", f" {NUMBER}{put(1)} {UNIT}{put(2)} ")
-    text = F.regexp_replace(text, rf"(?<![0-9{NUMBER}])([0-9]+)", f" {NUMBER}{put(1)} ")
-    text = F.regexp_replace(text, rf"(\p{{Lu}}(?<=[\p{{Ll}}{NUMBER},] \p{{Lu}})\p{{Ll}}+)", f"{NAME}{put(1)}")
-    words = F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}{UNIT}{NAME}]+")
+    text = F.regexp_replace(text, rf"([0-9]+)[ -]?({UNITS})(?!\p{{L}})", f" {NUMBER}$1 {UNIT}$2 ")
+    text = F.regexp_replace(text, rf"(?<![0-9{NUMBER}])([0-9]+)", f" {NUMBER}$1 ")
+    text = F.regexp_replace(text, r"(\p{Lu}(?<=[\p{Ll},] \p{Lu})\p{Ll}+)", f"{NAME}$1")
+    text = F.regexp_replace(text, rf"(\p{{Lu}}(?<![\p{{L}}\p{{M}}{NAME}]\p{{Lu}})\p{{Ll}}+)", f"{CAPITAL}$1")
+    words = F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}{UNIT}{NAME}{CAPITAL}]+")
     return F.array_remove(words, "")
 
 
-def windows(words: Column, size: int = WINDOW_WORDS) -> Column:
-    """Hash of each window of words; fewer words than a window are one window, none have none."""
-    first = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.when(
-        F.size(words) > 0,
-        F.transform(first, lambda i: F.xxhash64(*(F.get(words, i + (k - 1)) for k in range(size)))),
+def add_windows(rows: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """``rows`` with the array ``windows`` of their ``marked`` words.
+
+    For each window it says whether it is a ``template`` and has the ``hashes`` of its
+    readings.  The first reading is the words as they stand.  Others have placeholders
+    for the numbers, units and names, and for all capitalised words too, if these are at
+    most ``MAX_PLACEHOLDERS``.  Fewer words than a window are one window, none have none.
+    """
+    many = size + 1  # a window's placeholders and, in steps of this, its possible names are one sum
+    kept = rows.columns
+    is_slot, is_capital = lambda w: (w >= NUMBER) & (w < CAPITAL), lambda w: (w >= CAPITAL) & (w < AFTER_MARKS)
+    mark, word = lambda w: F.substring(w, 1, 1), lambda w: F.substring(w, F.lit(2), F.length(w))
+    # Columns of their own, so that each is computed once per row and not once per window.
+    rows = rows.select(
+        "*",
+        F.concat(
+            F.transform("marked", lambda w: F.when(is_slot(w), 1).when(is_capital(w), many).otherwise(0)), F.array_repeat(F.lit(0), size)
+        ).alias("_marks"),
+        F.transform("marked", lambda w: F.when(is_slot(w) | is_capital(w), word(w)).otherwise(w)).alias("_plain"),
+        F.transform("marked", lambda w: F.when(is_slot(w), mark(w)).when(is_capital(w), word(w)).otherwise(w)).alias("_named"),
+        F.transform("marked", lambda w: F.when(is_slot(w), mark(w)).when(is_capital(w), NAME).otherwise(w)).alias("_wide"),
     )
+    hashed = lambda words, i: F.xxhash64(*(F.get(words, i + k) for k in range(size)))
+    first = F.sequence(F.lit(0), F.greatest(F.size("marked") - size, F.lit(0)))
+    sums = F.transform(first, lambda i: sum((F.get("_marks", i + k) for k in range(1, size)), F.get("_marks", i)))
+    slots = lambda n: n % many
+    return rows.select(*kept, F.when(F.size("marked") > 0, F.transform(sums, lambda n, i: F.struct(
+        (slots(n) <= MAX_PLACEHOLDERS).alias("template"),
+        F.array_compact(F.array(
+            hashed("_plain", i),
+            F.when(slots(n).between(1, MAX_PLACEHOLDERS), hashed("_named", i)),
+            F.when((n >= many) & (slots(n) + F.floor(n / many) <= MAX_PLACEHOLDERS), hashed("_wide", i)),
+        )).alias("hashes"),
+    ))).alias("windows"))
 
 
 def find_leaks(
@@ -56,14 +86,16 @@ def find_leaks(
 ) -> DataFrame:
     """(doc_id, item_id, share, n_slots) for each benchmark item that a document holds.
 
-    ``share`` is how many of the item's windows the document has, ``n_slots`` how many
-    placeholders the item has; their values must map consistently.
+    ``share`` is how many of the item's windows the document has, of all or of those
+    that are templates, whichever is more; ``n_slots`` is how many placeholders the item
+    has.  Their values must map consistently unless the document has ``min_share`` of
+    the windows word for word.
 
     Items or documents without words match nothing; an item shorter than a window is
     found only as a whole document, and one with over ``MAX_PLACEHOLDERS`` placeholders
-    in each window not at all; equal items are each reported; repeated documents are
-    reported once per id and text; a null id is reported as null; empty tables give
-    no rows; other columns are ignored.
+    in each window only with its own values; equal items are each reported; repeated
+    documents are reported once per id and text; a null id is reported as null; empty
+    tables give no rows; other columns are ignored.
     """
     questions, slots = _benchmark_windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("_text")))
     keys = questions.select("window").distinct().checkpoint()
@@ -71,26 +103,30 @@ def find_leaks(
         keys = F.broadcast(keys)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
     rows = rows.select(F.xxhash64("doc_id", "_text").alias("doc"), "doc_id", "_text")
+    # The outer explode keeps Spark from testing the arrays' size in a filter that computes them anew for each window.
     met = (
-        rows.select("doc", "doc_id", template_words(F.col("_text")).alias("words"))
-        .select("doc", "doc_id", F.posexplode(windows(F.col("words"))).alias("doc_at", "window"))
+        add_windows(rows.select("doc", "doc_id", marked_words(F.col("_text")).alias("marked")))
+        .select("doc", "doc_id", F.posexplode_outer("windows.hashes").alias("doc_at", "hashes"))
+        .select("doc", "doc_id", "doc_at", F.explode("hashes").alias("window"))
         .join(keys, "window", "left_semi")
         .checkpoint()
     )
-    sizes = questions.groupBy("item").agg(F.count(F.lit(1)).alias("n_windows"))
+    n_at = lambda which: F.size(F.collect_set(F.when(which, F.col("at"))))
+    count = [n_at(F.lit(True)).alias("n"), n_at(F.col("template")).alias("n_template"), n_at(F.col("verbatim")).alias("n_verbatim")]
+    sizes = questions.groupBy("item").agg(count[0].alias("n_windows"), count[1].alias("n_templates"))
     found = (
         met.select("doc", "doc_id", "window").distinct()
         .join(questions, "window")
-        .groupBy("doc", "doc_id", "item", "item_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("doc", "doc_id", "item", "item_id").agg(*count)
         .join(sizes, "item")
-        .withColumn("share", F.col("n") / F.col("n_windows"))
+        .withColumn("share", F.greatest(F.col("n") / F.col("n_windows"), F.try_divide("n_template", "n_templates")))
         .where(F.col("share") >= min_share)
-        .select("doc", "doc_id", "item", "item_id", "share")
+        .select("doc", "doc_id", "item", "item_id", "share", (F.col("n_verbatim") / F.col("n_windows") >= min_share).alias("verbatim"))
     )
     if slots.isEmpty():
         return found.select("doc_id", "item_id", "share", F.lit(0).cast("long").alias("n_slots"))
     found = found.checkpoint()
-    changed = _changed_slots(rows, met, questions, slots, found)
+    changed = _changed_slots(rows, met, questions, slots, found.where("NOT verbatim"))
     n_slots = slots.groupBy("item").agg(F.count(F.lit(1)).alias("n_slots"))
     return found.join(changed, ["doc", "item"], "left_anti").join(n_slots, "item", "left").select(
         "doc_id", "item_id", "share", F.coalesce("n_slots", F.lit(0)).alias("n_slots")
@@ -98,26 +134,22 @@ def find_leaks(
 
 
 def _benchmark_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(item, item_id, at, window) of all items, and (item, at, value) of their placeholders."""
-    placeholder = f"^[{NUMBER}{UNIT}{NAME}]"
+    """(item, item_id, at, template, window, verbatim) of all items, and (item, at, value) of their placeholders."""
     items = items.distinct().select(
-        F.xxhash64("item_id", "_text").alias("item"), "item_id", template_words(F.col("_text"), values=True).alias("valued")
-    ).withColumn(
-        "words", F.transform("valued", lambda w: F.when(w.rlike(placeholder), F.substring(w, 1, 1)).otherwise(w))
+        F.xxhash64("item_id", "_text").alias("item"), "item_id", marked_words(F.col("_text")).alias("marked")
     ).checkpoint()
-    open_slots = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW_WORDS), lambda w: w.rlike(placeholder)))
     questions = (
-        items.select("item", "item_id", "words", F.posexplode(windows(F.col("words"))).alias("at", "window"))
-        .where(open_slots <= MAX_PLACEHOLDERS)
-        .select("item", "item_id", "at", "window")
+        add_windows(items).select("item", "item_id", F.posexplode_outer("windows").alias("at", "w"))
+        .select("item", "item_id", "at", "w.template", F.posexplode("w.hashes").alias("reading", "window"))
+        .select("item", "item_id", "at", "template", "window", (F.col("reading") == 0).alias("verbatim"))
         .checkpoint()
     )
-    slots = items.select("item", F.posexplode("valued").alias("at", "value")).where(F.col("value").rlike(placeholder))
+    slots = items.select("item", F.posexplode("marked").alias("at", "value")).where(F.col("value").rlike(f"^[{NUMBER}{UNIT}{NAME}]"))
     return questions, slots
 
 
 def _changed_slots(rows: DataFrame, met: DataFrame, questions: DataFrame, slots: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc, item) where one value of the question stands for several values in the document.
+    """(doc, item) where most repeated values of the question each stand for several values in the document.
 
     The document is read where most of the question's windows line up.
     """
@@ -131,14 +163,17 @@ def _changed_slots(rows: DataFrame, met: DataFrame, questions: DataFrame, slots:
         .join(slots, "item")
     )
     valued = rows.join(lined_up.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    valued = valued.select("doc", template_words(F.col("_text"), values=True).alias("valued"))
+    valued = valued.select("doc", marked_words(F.col("_text")).alias("valued"))
+    weight = F.when(F.col("value").startswith(NAME), NAME_WEIGHT).otherwise(1)
     return (
         valued.join(lined_up, "doc")
         .select("doc", "item", "value", F.get("valued", F.col("shift") + F.col("at")).alias("now"))
         .where(F.substring("now", 1, 1) == F.substring("value", 1, 1))
         .groupBy("doc", "item", "value")
-        .agg(F.countDistinct("now").alias("n"))
-        .where("n > 1")
+        .agg(F.count(F.lit(1)).alias("times"), F.countDistinct("now").alias("n"))
+        .where("times > 1")
+        .groupBy("doc", "item")
+        .agg(F.sum(F.when(F.col("n") > 1, weight).otherwise(-weight)).alias("changed"))
+        .where("changed > 0")
         .select("doc", "item")
-        .distinct()
     )
