@@ -64,6 +64,15 @@ def test_additive_model_learns_an_interaction():
     assert quality.AdditiveModel(np.zeros((0, 3)), np.zeros(0)).score(x[:2]) == pytest.approx([0.5, 0.5])
 
 
+def test_a_repeated_document_is_one_training_row(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, f"text number {i}") for i in range(50)] + [(2, "other")], "doc_id BIGINT, text STRING")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id BIGINT, label INT")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, y: (len(texts), y.tolist()))
+    assert toxicity.train(docs, labels, "label") == (2, [1, 0])
+    monkeypatch.setattr(quality, "AdditiveModel", lambda x, y: (len(x), y.tolist()))
+    assert quality.train(quality.describe_texts(docs), labels, "label") == (2, [1, 0])
+
+
 def test_toxicity_of_held_out_documents(spark, sf001, labels):
     rows = [r for r in jobs.score_document_toxicity(spark, sf001).where("held_out").collect() if r.doc_id in labels]
     assert np.mean([r.predicted == labels[r.doc_id].toxic for r in rows]) > 0.88

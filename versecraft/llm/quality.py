@@ -149,14 +149,16 @@ class AdditiveModel:
 def train(described: DataFrame, labels: DataFrame, label_col: str, max_rows: int = TRAINING_ROWS) -> AdditiveModel:
     """Model from described texts and (doc_id, label) rows; null labels don't count.
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their id.
+    At most ``max_rows`` labelled rows are used, chosen by a hash of their id.  Of texts
+    that share an id one is used, so that no more than that reach the driver.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
         .select(F.col("doc_id").alias("_labelled"), F.col(label_col).cast("double").alias("_label"))
         .orderBy(F.xxhash64("_labelled"), "_labelled", "_label").limit(max_rows)
     )
-    rows = described.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select(*FEATURES, "_label", "doc_id").toPandas()
+    rows = described.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).groupBy("doc_id", "_label")
+    rows = rows.agg(F.min(F.struct(*FEATURES)).alias("_features")).select("_features.*", "_label", "doc_id").toPandas()
     rows = rows.sort_values(["doc_id", *FEATURES])
     return AdditiveModel(rows[list(FEATURES)].to_numpy(np.float64), rows["_label"].to_numpy(np.float64))
 

@@ -286,7 +286,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, max_texts: int = T
     """Network for (doc_id, text) rows and (doc_id, label) rows; null labels and texts don't count.
 
     At most ``max_texts`` labelled rows are used, chosen by a hash of their id, and of
-    these the texts of up to ``MAX_TRAINING_CHARS`` characters.
+    these the texts of up to ``MAX_TRAINING_CHARS`` characters.  Of texts that share an id
+    one is used, so that no more than that reach the driver.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
@@ -294,7 +295,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, max_texts: int = T
         .orderBy(F.xxhash64("_labelled"), "_labelled", "_label").limit(max_texts)
     )
     rows = docs.select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text")).where(F.length("_text") <= MAX_TRAINING_CHARS)
-    rows = rows.join(F.broadcast(chosen), F.col("_doc") == F.col("_labelled")).select("_doc", "_text", "_label").collect()
+    rows = rows.join(F.broadcast(chosen), F.col("_doc") == F.col("_labelled")).groupBy("_doc", "_label")
+    rows = rows.agg(F.min_by("_text", F.xxhash64("_text")).alias("_text")).select("_doc", "_text", "_label").collect()
     rows = sorted(rows)
     return fit([r[1] for r in rows], np.array([r[2] for r in rows], np.float32))
 
