@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versecraft.llm import decontamination, hosts, language, licenses, mixing, pii, quality, sharding, simhash, toxicity
+from versecraft.llm import (
+    collocations, decontamination, hosts, language, lexical_search, licenses, mixing, pii, quality, sharding, simhash, toxicity,
+)
 from versecraft.sources.tables import table_path
 
 N_SHARDS = 24
@@ -46,6 +48,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read(spark, data_dir, "documents"))
 
 
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most strongly bound phrases of two and three words."""
+    return collocations.find_collocations(read(spark, data_dir, "documents"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match the words of each benchmark item."""
+    index = lexical_search.index_documents(read(spark, data_dir, "documents"))
+    return lexical_search.search(index, read(spark, data_dir, "benchmark"))
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, with the question."""
     return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
