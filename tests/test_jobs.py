@@ -105,7 +105,7 @@ def test_training_beats_majority_and_reloads(spark, sf001, tmp_path):
     asks = spark.createDataFrame(
         [(1, "kol you bellinur sacalmi"), (2, None), (3, " \t\r\n"), (4, "!!!")], "request_id BIGINT, lyrics STRING"
     )
-    got = {r.request_id: r for r in score_with_model(asks, result.model, "request_id", "lyrics", labels).collect()}
+    got = {r.request_id: r for r in score_with_model(asks, result.model, "request_id", "lyrics").collect()}
     assert set(got) == {1, 2, 3, 4}
     assert got[2].status == got[3].status == "blank" and got[2].predicted_genre is None
     assert got[1].status == got[4].status == "ok"

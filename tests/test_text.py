@@ -113,3 +113,15 @@ def test_inline_end_tags_leave_blocks_open():
 
     for html in ('<span><div class="lyrics">a</span>b</div>c', '<b><div class="lyrics">a</b>b</div>c'):
         assert first_container_text(html, [("div", "lyrics")]) == ("ab", 1)
+
+
+def test_end_tags_stay_inside_their_table_cell():
+    from versecraft.functions.html_text import first_container_text
+
+    for html, text in (
+        ('<div class="lyrics">a<table><tr><td>b</div>c</td></tr></table>d</div>e', "abcd"),
+        ('<div class="lyrics"><table><tr><td>a<table><tr><td>b</table>c</table>d</div>e', "abcd"),
+        ('<div class="lyrics">a<object>b</div>c</object>d</div>e', "abcd"),
+        ('<div class="lyrics">a<ul><li>b</div>c', "ab"),
+    ):
+        assert first_container_text(html, [("div", "lyrics")]) == (text, 1)

@@ -53,6 +53,29 @@ def test_learner_without_probabilities(spark, folder, monkeypatch):
     assert all(r.probabilities is None and r.predicted_label is None for r in rows if r.status == "blank")
 
 
+def test_models_keep_the_labels_they_were_trained_with(spark, sf0001, folder, monkeypatch):
+    monkeypatch.setattr(training, "STANDARD_TRAINING", SMALL.with_(reg_params=(0.01,)))
+    where = f"{folder}/model"
+    named = lambda: {r.request_id: r.predicted_genre for r in training.predict_with_trained_model(spark, folder, where).collect()}
+    monkeypatch.setattr(training.trained, "__defaults__", (training.STANDARD_TRAINING,))
+    run, before = training.trained(spark, folder), named()
+    turned = table(spark, sf0001, "genre_labels").select((8 - F.col("label_id")).alias("label_id"), "genre").collect()
+    spark.createDataFrame(turned, "label_id INT, genre STRING").write.mode("overwrite").parquet(f"{folder}/genre_labels.parquet")
+    spark.catalog.clearCache()
+    assert len(set(before.values())) > 2 and named() == before
+    assert training.trained(spark, folder) != run
+
+
+def test_another_learner_beats_the_most_frequent_genre(spark, folder, monkeypatch):
+    monkeypatch.setattr(training, "STANDARD_TRAINING", SMALL.with_(vector_sizes=(24,), word2vec_iterations=5, word2vec_partitions=1))
+    rows = {r.metric: r for r in training.train_with_alternative_classifier(spark, folder, "random_forest").collect()}
+    corpus = table(spark, folder, "base_corpus").where("lyrics IS NOT NULL")
+    share = corpus.groupBy("genre").count().agg(F.max("count") / F.sum("count")).first()[0]
+    assert set(rows) == {"cv_accuracy", "test_accuracy"} and all(r.learner == "random_forest" for r in rows.values())
+    assert rows["cv_accuracy"].n_rows + rows["test_accuracy"].n_rows == corpus.count()
+    assert min(r.value for r in rows.values()) > share
+
+
 def test_large_vocabulary_is_joined_to_the_same_vectors(spark):
     rows = spark.createDataFrame(
         [(0.0, ["a", "b", "a"]), (1.0, ["b", "c"]), (1.0, []), (0.0, ["a"])], "label DOUBLE, stems ARRAY<STRING>"

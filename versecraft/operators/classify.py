@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from versecraft.functions.scoring import display_pct
 from versecraft.functions.text import is_blank
 from versecraft.ml.applying import apply_model
+from versecraft.ml.stages import GenreDecoder
 from versecraft.operators.embed import embed_tokens
 from versecraft.operators.labels import LabelSet
 from versecraft.operators.prepare import prepare_stems
@@ -80,9 +81,16 @@ def score_prepared(
     return score_vectors(emb, weights, "_vec", "probabilities", "predicted_label").drop("_vec", "class_ids")
 
 
-def score_with_model(df: DataFrame, model, key_col: str, text_col: str, labels: list[str], carry=()) -> DataFrame:
+def model_labels(model) -> list[str]:
+    """The genre names a fitted pipeline was trained with, by label id."""
+    return next(stage.getLabels() for stage in model.stages if isinstance(stage, GenreDecoder))
+
+
+def score_with_model(df: DataFrame, model, key_col: str, text_col: str, carry=()) -> DataFrame:
     """Score texts with a fitted genre ``PipelineModel``; one row per input row.
 
+    Genres are named by the model's own label list, whatever today's label table says.
+
     Blank texts are not passed to the model and come back with status
     'blank' and NULL scores.  The probability map pairs label names with the
     model's probability vector, which covers the labels it was trained on.
@@ -90,7 +98,7 @@ def score_with_model(df: DataFrame, model, key_col: str, text_col: str, labels:
     flagged = df.withColumn("status", status(text_col))
     ok = flagged.filter(F.col("status") == F.lit("ok")).select(key_col, *carry, text_col)
     scored = apply_model(model, ok, [key_col, *carry])
-    names = F.array(*[F.lit(g) for g in labels])
+    names = F.array(*map(F.lit, model_labels(model)))
     probs = vector_to_array("probability") if "probability" in scored.columns else None
     out = scored.select(
         key_col, *carry, F.lit("ok").alias("status"),

@@ -21,6 +21,7 @@ from versecraft.functions.dates import release_year
 from versecraft.operators.corpus import conform, drop_missing, merge_corpora
 from versecraft.operators.dedup import keep_first
 from versecraft.operators.lookups import attach_lookup_text, latest_lookups
+from versecraft.operators.misspelt import match_misspelt
 from versecraft.operators.pages import PAGE_BASE, attach_page_text, extract_page_text
 from versecraft.operators.search import (
     first_hits,
@@ -82,6 +83,15 @@ def attach_lookup_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("run_id", "hit_rank", "track_id", "artist_name", "track_name", "lookup_id", "lyrics")
 
 
+def match_misspelt_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks without an exact lookup, with the text of the closest one spelt a little differently."""
+    names = ["artist_name", "track_name"]
+    texts = latest_lookups(table(spark, data_dir, "lyric_texts")).where("lyrics IS NOT NULL")
+    tracks = first_hits(table(spark, data_dir, "search_pages")).select(*names).dropna().distinct()
+    found = match_misspelt(tracks.join(texts, names, "left_anti"), texts)
+    return found.join(texts.select("lookup_id", "lyrics"), "lookup_id").select(*names, "lookup_id", "distance", "lyrics")
+
+
 def build_lyrics_page_url(spark: SparkSession, data_dir: str, base: str = PAGE_BASE) -> DataFrame:
     """Lyrics-page address of every hit with a first artist and a title."""
     hits = flatten_search_pages(spark, data_dir).filter(

@@ -27,6 +27,7 @@ from versecraft.ml.training import (
 )
 from versecraft.operators.classify import score_with_model, status
 from versecraft.operators.embed import embed_tokens
+from versecraft.operators.labels import LabelSet
 from versecraft.operators.split import fold_of, is_train
 from versecraft.plans.common import corpus_stems, label_set, table
 from versecraft.plans.scoring import distinct_requests
@@ -85,8 +86,9 @@ def fit_genre_classifier(
     return spark.createDataFrame(rows, "label_id INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>")
 
 
-def settings_tag(cfg: TrainConfig) -> str:
-    return hashlib.sha1(repr(cfg).encode("utf-8")).hexdigest()[:10]
+def settings_tag(cfg: TrainConfig, labels: LabelSet) -> str:
+    """Changes with any setting and with the label ids, which a saved run's metrics and model speak in."""
+    return hashlib.sha1(repr((cfg, labels)).encode("utf-8")).hexdigest()[:10]
 
 
 def corpus_fingerprint(corpus: DataFrame) -> str:
@@ -96,8 +98,9 @@ def corpus_fingerprint(corpus: DataFrame) -> str:
 
 
 def training_dir(spark: SparkSession, data_dir: str, cfg: TrainConfig = STANDARD_TRAINING) -> str:
-    """Folder of the runs with these settings on the corpus as it is now."""
-    return job_dir(spark, data_dir, "training", settings_tag(cfg), corpus_fingerprint(table(spark, data_dir, "base_corpus")))
+    """Folder of the runs with these settings on the corpus and the labels as they are now."""
+    tag = settings_tag(cfg, label_set(spark, data_dir))
+    return job_dir(spark, data_dir, "training", tag, corpus_fingerprint(table(spark, data_dir, "base_corpus")))
 
 
 def save_run(spark: SparkSession, result: TrainingResult, where: str) -> str:
@@ -195,9 +198,8 @@ def predict_without_probabilities(spark: SparkSession, data_dir: str) -> DataFra
     Its held-out accuracy is in the run's metrics table.
     """
     model = PipelineModel.load(f"{trained(spark, data_dir, STANDARD_TRAINING.with_(learner='one_vs_rest'))}/model")
-    labels = list(label_set(spark, data_dir).genres)
     requests = distinct_requests(table(spark, data_dir, "score_requests"))
-    scored = score_with_model(requests, model, "request_id", "lyrics", labels, carry=["received_at"])
+    scored = score_with_model(requests, model, "request_id", "lyrics", carry=["received_at"])
     return scored.select("request_id", "received_at", "status", "predicted_label", "predicted_genre", "probabilities")
 
 
@@ -259,9 +261,8 @@ def predict_with_trained_model(spark: SparkSession, data_dir: str, model_dir: st
     where = model_dir or job_dir(spark, data_dir, "served_model")
     fit_or_load_classifier(spark, data_dir, where).collect()
     model = load_model(where)
-    labels = list(label_set(spark, data_dir).genres)
     requests = distinct_requests(table(spark, data_dir, "score_requests"))
-    scored = score_with_model(requests, model, "request_id", "lyrics", labels, carry=["received_at"])
+    scored = score_with_model(requests, model, "request_id", "lyrics", carry=["received_at"])
     return scored.select(
         "request_id", "received_at", "status", "predicted_label", "predicted_genre", "confidence_pct", "probabilities"
     )
