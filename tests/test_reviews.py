@@ -130,3 +130,26 @@ def test_retrained_model_serves_only_if_better(spark, sf001, monkeypatch, tmp_pa
     assert now.keys() == stored.keys() and now != stored
     retraining.put_into_service(spark, sf001, None)
     assert answers(retraining.predict_in_service(spark, sf001)) == stored
+
+
+def test_calibrated_confidence(spark, sf001, reviewed):
+    scored, genres = reviewed
+    rows = {r.request_id: r for r in reviews.calibrated_confidence(spark, sf001).collect()}
+    assert {i: (r.predicted_genre, r.confidence_pct) for i, r in rows.items()} == {
+        i: (r.predicted_genre, r.confidence_pct) for i, r in scored.items()
+    }
+    p = {i: round(max(r.probabilities.values()), 6) for i, r in scored.items()}
+    # The best non-decreasing fit in plain Python: neighbouring blocks that fall are merged.
+    blocks = []
+    by_p = defaultdict(list)
+    for i, genre in genres.items():
+        by_p[p[i]].append(scored[i].predicted_genre == genre)
+    for x in sorted(by_p):
+        blocks.append([sum(by_p[x]), len(by_p[x]), [x]])
+        while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]:
+            right, n, xs = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + right, blocks[-1][1] + n, blocks[-1][2] + xs]
+    xs, ys = zip(*((x, right / n) for right, n, block in blocks for x in block))
+    assert all(r.calibrated_pct == pytest.approx(100 * np.interp(p[i], xs, ys), abs=1e-6) for i, r in rows.items())
+    errors = spark.read.parquet(reviews.job_dir(spark, sf001, "calibration", "errors")).first()
+    assert 0 < errors.n_reviews < len(genres) and errors.error_after < errors.error_before
