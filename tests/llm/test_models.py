@@ -50,6 +50,31 @@ def test_odd_texts_have_no_language(spark):
     assert {r.lang_pred for r in language.identify_languages(rows, untrained).collect()} == {"und"}
 
 
+def test_number_signs_are_no_letters():
+    assert [language.has_letter(t) for t in ("½ ² ①", "12_3!", "ª", "漢", "1a")] == [False, False, True, True, True]
+
+
+def test_languages_learn_from_a_bounded_number_of_texts(spark):
+    rows = [(lang, f"{lang} {i} " + word * 5) for i in range(400) for lang, word in (("en", "the house "), ("de", "das Haus "))]
+    rows += [("fr", "la maison ")] * 3 + [(None, "x"), ("en", None)]
+    docs = spark.createDataFrame(rows, "lang STRING, text STRING").repartition(2)
+    whole, some = (language.train(docs, max_texts=n) for n in (10_000, 40))
+    size = lambda model: [len(tree.levels[0][0]) for tree in model.trees]
+    assert whole.langs == some.langs == ["de", "en", "fr"]
+    assert size(some)[2] == size(whole)[2] and all(a < 0.6 * b for a, b in zip(size(some)[:2], size(whole)))
+
+
+def test_long_labelled_texts_are_read_from_beginning_to_end(spark):
+    text = "".join(f"{i:06d} " for i in range(20_000))
+    got = spark.createDataFrame([(text,), ("short",)], "t STRING").select(toxicity.excerpts("t").alias("e")).collect()
+    assert got[1].e == "short" and got[0].e.startswith("000000 ") and got[0].e.endswith("019999 ") and len(got[0].e) < 20_100
+    assert all(any(f"{i:06d} " in got[0].e for i in range(start, start + 2000)) for start in range(0, 20_000, 2000))
+
+
+def test_without_both_labels_no_text_is_toxic():
+    assert all(toxicity.fit(texts, np.array(y, np.float32)).scores(["any words"])[0] < 0.01 for texts, y in (([], []), (["a b"], [1])))
+
+
 def test_quality_of_held_out_documents(spark, sf001, labels):
     rows = [r for r in jobs.score_document_quality(spark, sf001).where("held_out").collect() if r.doc_id in labels]
     assert np.mean([r.predicted == labels[r.doc_id].quality for r in rows]) > 0.9

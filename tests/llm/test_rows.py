@@ -151,15 +151,28 @@ def test_checksums_and_context_decide(spark):
     assert rows == {0: ["iban"], 1: [], 2: ["ssn"], 3: []}
 
 
+def test_lists_and_accounts_followed_by_words(spark):
+    # Invented numbers; the account is a published example.
+    numbers = [f"1{i}3-45-6789" for i in range(8)]
+    docs = table(spark, [
+        (0, "SSNs " + ", ".join(numbers)), (1, "BE68 5390 0754 7034 BIC KREDBEBB"), (2, "BE68539007547034"), (3, "BE68 5390 0754 703"),
+        (4, "123-45-6789 (SSN)"), (5, "SSN 123-45-6789 and far away from it, in another sentence of the text, part 234-56-7890"),
+    ])
+    rows = {r.doc_id: r.s.split(",") if r.s else [] for r in pii.find_personal_data(docs).select("doc_id", pii.spans_text(F.col("spans")).alias("s")).collect()}
+    text = "SSNs " + ", ".join(numbers)
+    assert rows[0] == [f"ssn:{text.index(n)}:{text.index(n) + 11}" for n in numbers]
+    assert [rows[i] for i in range(1, 6)] == [["iban:0:19"], ["iban:0:16"], [], ["ssn:0:11"], ["ssn:4:15"]]
+
+
 QUESTION = "A train leaves the old station at 9 and travels 120 km to reach Paris before 9 in the evening, how fast was it going then?"
 
 
 def test_reworded_questions_are_found(spark):
     again = QUESTION.replace("9", "7").replace("120", "95").replace("Paris", "Oslo").upper().replace("OSLO", "Oslo")
-    changed = QUESTION.replace("at 9", "at 7")  # one value became two
+    changed = QUESTION.replace("at 9", "at 7")  # one number became two: still the same question
     docs = table(spark, [(0, "Intro. " + QUESTION + " Outro."), (1, f"x y z {again.lower().replace('oslo', 'Oslo')} x"), (2, changed), (3, QUESTION[:60]), (4, "something else entirely is written here")])
     items = spark.createDataFrame([(9, QUESTION)], "item_id BIGINT, text STRING")
-    assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {0, 1}
+    assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {0, 1, 2}
 
 
 def leaks(spark, question, *texts):
@@ -167,9 +180,10 @@ def leaks(spark, question, *texts):
     return {r.doc_id for r in decontamination.find_leaks(table(spark, list(enumerate(texts))), items).collect()}
 
 
-def test_questions_full_of_numbers_are_found_as_copies(spark):
+def test_questions_full_of_numbers_are_found(spark):
     question = "What is 12 + 7 + 9 + 4 + 3?"
-    assert leaks(spark, question, f"Intro. {question} Outro.", "What is 5 + 8 + 1 + 6 + 2?") == {0}
+    assert leaks(spark, question, f"Intro. {question} Outro.", "So: what is 5 + 8 + 1 + 6 + 2?", "It is 5 + 8 + 1 + 6 + 2.", "1 2 3 4 5 6 7") == {0, 1}
+    assert leaks(spark, "1 2 3 4 5 6 7", "3 4 5 6 7 8 9", "0 1 2 3 4 5 6 7 8") == {1}
 
 
 def test_names_at_the_start_of_sentences_are_replaced(spark):
@@ -191,5 +205,30 @@ def test_license_families(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "mit"), (1, 0, "cc-by-nc"), (2, 0, "apache"), (3, 0, "unknown")}
 
 
+# Wordings that the classifier isn't trained on.
+NOTICES = {
+    "This project is MIT licensed": "mit", "// SPDX-License-Identifier: GPL-3.0-only": "gpl", "Code is available under GPLv3": "gpl",
+    "Alle Rechte vorbehalten.": "unknown", "© 2019 Tous droits réservés": "unknown", "You are free to use this library under the Apache License 2.0": "apache",
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY": "mit",
+    "Text and pictures are shared under CC BY-SA 4.0": "cc-by-sa", "Dieser Text steht unter CC BY 4.0": "cc-by", "Ce texte est publié sous licence CC BY-NC 4.0": "cc-by-nc",
+    "El código se distribuye bajo la licencia BSD-3-Clause": "bsd", "Files in this folder are under the Mozilla Public License 2.0": "mpl",
+    "Neither the name of the copyright holder nor the names of its contributors may be used; redistribution and use in source and binary forms are permitted": "bsd",
+    "This program is free software: you can redistribute it under the GNU General Public License": "gpl", "(c) Example Ltd. All rights reserved worldwide.": "unknown",
+}
+
+
+def test_notices_in_new_words_are_found(spark):
+    plain = [
+        "The general public may visit the old mill on Sundays", "She studied at MIT and moved to the coast", "He asked for permission to use the boat",
+        "The apache helicopter landed near the town", "Everybody has rights, and all of them are reserved for members", "The driver lost the license of the car",
+    ]
+    filler = [f"On day {i} the {a} {b} went to the {c} and came back under the bridge" for i in range(40) for a, b, c in [("old", "farmer", "market"), ("young", "painter", "river"), ("tired", "teacher", "station")]]
+    texts = [*NOTICES, *plain, *filler]
+    found = {texts[r.doc_id]: r.family for r in licenses.scan_licenses(table(spark, list(enumerate(texts)))).collect()}
+    assert sum(text in found for text in NOTICES) >= 0.9 * len(NOTICES)
+    assert sum(found.get(text) == family for text, family in NOTICES.items()) >= 0.8 * len(NOTICES)
+    assert sum(text in found for text in plain) <= 1 and not any(text in found for text in filler)
+
+
 def test_span_digest_of_no_spans():
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442")

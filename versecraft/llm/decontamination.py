@@ -3,8 +3,8 @@
 Texts become templates: numbers, mid-sentence names and units turn into typed
 placeholders.  Five-word windows are joined by hash, as they stand and as templates.
 Where nearly all windows of a question occur in a document, but not word for word, the
-values behind the placeholders are compared: most values that the question repeats must
-be one value throughout the document, or it isn't the same question asked anew.
+values behind the placeholders are compared: if a name that the question repeats, or several
+numbers, are different values in the document, it isn't the same question asked anew.
 
 Built-in functions only.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8  # of a question's windows
-MAX_PLACEHOLDERS = 2  # in a template window; with more it says too little, and only equal values count
+MAX_PLACEHOLDERS = WINDOW_WORDS - 1  # in a template window; without a word of its own only equal values count
+MAX_NAMES = 2  # placeholders in a window where capitalised words at sentence starts count as names too
 NAME_WEIGHT = 2  # of a repeated name against a repeated number or unit, which may be equal by chance
 BROADCAST_ROWS = 1_000_000  # benchmark windows (16 bytes each) up to which they are broadcast
 
@@ -49,8 +50,8 @@ def add_windows(rows: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     For each window it says whether it is a ``template`` and has the ``hashes`` of its
     readings.  The first reading is the words as they stand.  Others have placeholders
-    for the numbers, units and names, and for all capitalised words too, if these are at
-    most ``MAX_PLACEHOLDERS``.  Fewer words than a window are one window, none have none.
+    for the numbers, units and names, if a word is left beside them, and for all
+    capitalised words too, if these are at most ``MAX_NAMES`` in all.  Fewer words than a window are one window, none have none.
     """
     many = size + 1  # a window's placeholders and, in steps of this, its possible names are one sum
     kept = rows.columns
@@ -75,7 +76,7 @@ def add_windows(rows: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         F.array_compact(F.array(
             hashed("_plain", i),
             F.when(slots(n).between(1, MAX_PLACEHOLDERS), hashed("_named", i)),
-            F.when((n >= many) & (slots(n) + F.floor(n / many) <= MAX_PLACEHOLDERS), hashed("_wide", i)),
+            F.when((n >= many) & (slots(n) + F.floor(n / many) <= MAX_NAMES), hashed("_wide", i)),
         )).alias("hashes"),
     ))).alias("windows"))
 
@@ -92,8 +93,8 @@ def find_leaks(
     the windows word for word.
 
     Items or documents without words match nothing; an item shorter than a window is
-    found only as a whole document, and one with over ``MAX_PLACEHOLDERS`` placeholders
-    in each window only with its own values; equal items are each reported; repeated
+    found only as a whole document, and one that is all numbers, units and names only with
+    its own values; equal items are each reported; repeated
     documents are reported once per id and text; a null id is reported as null; empty
     tables give no rows; other columns are ignored.
     """
@@ -149,7 +150,9 @@ def _benchmark_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _changed_slots(rows: DataFrame, met: DataFrame, questions: DataFrame, slots: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc, item) where most repeated values of the question each stand for several values in the document.
+    """(doc, item) where repeated values of the question stand for several values in the document.
+
+    Those that stay one value, and the words around them, outvote a single changed number.
 
     The document is read where most of the question's windows line up.
     """
@@ -174,6 +177,6 @@ def _changed_slots(rows: DataFrame, met: DataFrame, questions: DataFrame, slots:
         .where("times > 1")
         .groupBy("doc", "item")
         .agg(F.sum(F.when(F.col("n") > 1, weight).otherwise(-weight)).alias("changed"))
-        .where("changed > 0")
+        .where("changed > 1")
         .select("doc", "item")
     )

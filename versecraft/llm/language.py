@@ -27,10 +27,15 @@ PIECE = 1 << 20  # bytes of text looked up at a time, and different places count
 UNKNOWN = "und"
 START = b"\n" * DEPTH  # context of a text's first byte
 
-LETTER = re.compile(r"[^\W\d_]")
+TRAINING_TEXTS = 10_000  # different texts per language to train on, about
+ASCII_LETTER = re.compile("[A-Za-z]")
 PREDICTION = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
+def has_letter(text: str) -> bool:
+    return bool(ASCII_LETTER.search(text)) or any(map(str.isalpha, text))
+
+
 def grams(data: bytes) -> np.ndarray:
     """Each byte after the first ``DEPTH``, together with those before it."""
     b = np.frombuffer(data, np.uint8).astype(np.int64)
@@ -138,20 +143,25 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Per text its language and the probability if all were equally likely; ``und`` without a letter."""
         out = [(UNKNOWN, 0.0)] * len(texts)
-        lettered = [i for i, t in enumerate(texts) if self.langs and t is not None and LETTER.search(t)]
+        lettered = [i for i, t in enumerate(texts) if self.langs and t is not None and has_letter(t)]
         for i, bits in zip(lettered, self.code_lengths([texts[i] for i in lettered])):
             best = int(bits.argmin())
             out[i] = self.langs[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
         return out
 
 
-def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", max_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Model of all languages of ``labelled``; rows without a language or text don't count.
 
-    It takes about 12 bytes for each different gram of a language, and is held by the
-    driver and every Python worker.
+    About ``max_texts`` different texts of each language are used, chosen by their hash; all,
+    if there are fewer.  So the model, about 12 bytes for each different gram, doesn't grow
+    with the corpus; the driver and every Python worker hold it.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
+    place = F.xxhash64("text").bitwiseAND(F.lit((1 << 32) - 1)) / F.lit(float(1 << 32))  # even over 0 to 1
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()
+    share = F.create_map(*(F.lit(x) for r in texts for x in (r["lang"], max_texts / max(r["n"], 1)))) if texts else F.lit(None)
+    rows = rows.where(place < share[F.col("lang")]) if texts else rows
     counts = count_grams(rows, "lang", "text").checkpoint()
     langs = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     trees = []

@@ -9,6 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Characters of an international bank account number, by the country codes that use that length.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
 # Patterns start only where a run of their characters starts and never give characters
 # back, so that long runs without a match take linear time.
 PATTERNS = {
@@ -16,13 +24,15 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": r"(?<![A-Za-z0-9])(?:" + "|".join(
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+    ) + ")(?![A-Za-z0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 BASE = ("email", "ip", "card", "phone")
 MUST_HOLD = {"email": "@", "ip": ".", "phone": "+", "ssn": "-"}  # a character without which a text has no match
 
-# Words in the characters before a span that speak for its kind.
+# Words near a span that speak for its kind.
 CONTEXT = {
     "email": "mail|contact|write",
     "ip": "ip|address|host|server",
@@ -31,7 +41,7 @@ CONTEXT = {
     "iban": "iban|account|bank",
     "ssn": "ssn|social|security",
 }
-CONTEXT_CHARS = 40
+CONTEXT_CHARS = 40  # before a span; after it, half as many
 # How sure the pattern and its check alone make us; a context word adds CONTEXT_SCORE.
 SCORES = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
 CONTEXT_SCORE = 0.2
@@ -39,14 +49,18 @@ MIN_SCORE = 0.5  # for the kinds outside BASE; those in it need only their check
 
 
 def _spans_of(kind: str, text: Column) -> Column:
-    """Array of a text's matches of one kind, each with the length of the text before it since the last one."""
+    """Array of a text's matches of one kind, each with the length of the text before it since the last one,
+    whether a context word is near, and whether it goes on a list: no letter since the last match."""
     pattern = F.lit(PATTERNS[kind])
-    parts = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
+    gaps = F.split(text, PATTERNS[kind], -1)
+    near = lambda part: F.lower(part).rlike(rf"\b(?:{CONTEXT[kind]})")
+    parts = F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, F.greatest(F.size(gaps), F.lit(0))).alias("after"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
     spans = F.transform(
         parts,
         lambda part, i: F.struct(
             F.lit(list(PATTERNS).index(kind)).alias("kind"), i.alias("i"), F.length(part["gap"]).alias("gap"), part["match"].alias("match"),
-            F.lower(F.right(part["gap"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{CONTEXT[kind]})").alias("context"),
+            (near(F.right(part["gap"], F.lit(CONTEXT_CHARS))) | near(F.left(part["after"], F.lit(CONTEXT_CHARS // 2)))).alias("context"),
+            ((i > 0) & ~part["gap"].rlike(r"\p{L}")).alias("goes_on"),
         ),
     )
     spans = F.filter(spans, lambda span: span["match"].isNotNull())
@@ -79,7 +93,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Positions count code points, the end is exclusive.  Spans of the base kinds (email,
     ip, card, phone) need a match that passes its check; the others also need
-    ``MIN_SCORE``, which an SSN reaches only with a context word before it.  Matches of
+    ``MIN_SCORE``, which an SSN reaches only with a context word near it or its list.  Matches of
     one kind don't overlap; kinds may.
 
     Null and empty texts have no spans, repeated rows each get theirs, an empty table
@@ -104,6 +118,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     }
     pick = lambda values: F.coalesce(*(F.when(kind == i, values[k]) for i, k in enumerate(PATTERNS)))
     up_to = Window.partitionBy("_row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("list", F.count_if(~F.col("goes_on")).over(up_to))
+    rows = rows.withColumn("context", F.max("context").over(Window.partitionBy("_row", "kind", "list")))
     score = pick({k: F.lit(v) for k, v in SCORES.items()}) + F.when(F.col("context"), CONTEXT_SCORE).otherwise(0.0)
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.length(match)).over(up_to)).select(
         "_row", "doc_id",

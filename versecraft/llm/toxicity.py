@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versecraft.llm.arrow import map_texts
@@ -23,7 +23,7 @@ from versecraft.llm.arrow import map_texts
 WINDOW = 32  # words
 STRIDE = 24
 TRAINING_TEXTS = 3000  # labelled texts to train on, at most
-MAX_TRAINING_CHARS = 20_000  # longer labelled texts are left out of training
+EXCERPTS, EXCERPT_CHARS = 10, 2000  # of a longer labelled text, spread evenly over all of it, to train on
 
 LEAN_BUCKETS, WORD_BUCKETS, CHAR_BUCKETS = 1 << 20, 1 << 15, 1 << 12
 WORD_SIZE, CHAR_SIZE, STATE = 4, 3, 8
@@ -233,7 +233,7 @@ def fit(texts: list[str], labels: np.ndarray, looks: int = 2, steps: int = 150,
     data, read = [data[i] for i in lettered], [read[i] for i in lettered]
     y = np.array([labels[i] for i in lettered], np.float32)
     if not 0 < y.sum() < len(y):
-        net.slope, net.shift = 0.0, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+        net.slope, net.shift = 0.0, -30.0  # nothing to tell apart: no text counts as toxic
         return net
     known: list[Words] = [None] * len(y)
     part = np.arange(len(y)) % parts
@@ -282,11 +282,18 @@ def fit(texts: list[str], labels: np.ndarray, looks: int = 2, steps: int = 150,
     return net
 
 
+def excerpts(text: str) -> Column:
+    """The text, or if it is long, pieces of it from beginning to end."""
+    step = (F.length(text) - EXCERPT_CHARS) / (EXCERPTS - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(F.col(text), F.floor(i * step).cast("int") + 1, F.lit(EXCERPT_CHARS)))
+    return F.when(F.length(text) <= EXCERPTS * EXCERPT_CHARS, F.col(text)).otherwise(F.array_join(pieces, "\n"))
+
+
 def train(docs: DataFrame, labels: DataFrame, label_col: str, max_texts: int = TRAINING_TEXTS) -> Network:
     """Network for (doc_id, text) rows and (doc_id, label) rows; null labels and texts don't count.
 
-    At most ``max_texts`` labelled rows are used, chosen by a hash of their id, and of
-    these the texts of up to ``MAX_TRAINING_CHARS`` characters.  Of texts that share an id
+    At most ``max_texts`` labelled rows are used, chosen by a hash of their id; very long
+    texts are represented by excerpts from beginning to end.  Of texts that share an id
     one is used, so that no more than that reach the driver.
     """
     chosen = (
@@ -294,9 +301,9 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, max_texts: int = T
         .select(F.col("doc_id").alias("_labelled"), F.col(label_col).cast("int").alias("_label"))
         .orderBy(F.xxhash64("_labelled"), "_labelled", "_label").limit(max_texts)
     )
-    rows = docs.select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text")).where(F.length("_text") <= MAX_TRAINING_CHARS)
+    rows = docs.select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text")).where("text IS NOT NULL")
     rows = rows.join(F.broadcast(chosen), F.col("_doc") == F.col("_labelled")).groupBy("_doc", "_label")
-    rows = rows.agg(F.min_by("_text", F.xxhash64("_text")).alias("_text")).select("_doc", "_text", "_label").collect()
+    rows = rows.agg(F.min_by("_text", F.xxhash64("_text")).alias("_text")).select("_doc", excerpts("_text").alias("_text"), "_label").collect()
     rows = sorted(rows)
     return fit([r[1] for r in rows], np.array([r[2] for r in rows], np.float32))
 

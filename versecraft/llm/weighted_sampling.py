@@ -23,7 +23,7 @@ from versecraft.session import ship_package
 
 SAMPLES = 128  # standard error of a likeness: at most 0.044
 DRAW_BITS = 18  # distinct draws that terms are dealt; equal ones are told apart by the term's hash
-TERMS_AT_ONCE = 4096
+TERMS_AT_ONCE = 256  # keeps their draws in the processor's cache
 TEXTS_AT_ONCE = 64
 
 # Scripts written without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
@@ -49,7 +49,8 @@ def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
     from xxhash import xxh64_intdigest
 
     words = UNSPACED.sub(r" \g<0> ", text.lower()).split()
-    number = {w: xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in set(words)}
+    distinct = set(words)
+    number = dict(zip(distinct, map(xxh64_intdigest, distinct)))
     hashes = np.fromiter(map(number.__getitem__, words), np.uint64, len(words))
     if len(hashes) > 1:
         hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
