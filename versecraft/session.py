@@ -35,6 +35,12 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "versecraft", tag, *parts])
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job wrote earlier in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def ship_package(spark: SparkSession) -> str:
     """Make ``versecraft`` importable on executors and return the archive shipped.
 
