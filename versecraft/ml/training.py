@@ -115,6 +115,11 @@ def build_pipeline(labels: list[str], cfg: TrainConfig = TrainConfig()) -> Pipel
     )
 
 
+def whole_model(labels: list[str], fitted: PipelineModel) -> PipelineModel:
+    """A model fitted on stems, with the text preparation before it and its label names after it."""
+    return PipelineModel(stages=[*preparation_stages(labels), *fitted.stages, GenreDecoder(labels=labels)])
+
+
 def labelled_rows(corpus: DataFrame, key_col: str = "row_no") -> DataFrame:
     """Corpus rows that can be learned from: non-NULL text, with the key that decides their side and fold."""
     return corpus.filter(F.col("lyrics").isNotNull()).select(F.col(key_col).alias("key"), "genre", "lyrics")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+RESAMPLES = 20_000
+
 
 def accuracy(scored: DataFrame, label_col: str = "label_id", pred_col: str = "predicted_label") -> DataFrame:
     """One row: n_rows, n_correct, accuracy (NULL when there are no rows)."""
@@ -69,3 +72,27 @@ def per_class(confusion_table: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("support").cast("bigint"), F.col("predicted").cast("bigint"),
         F.col("true_positives").cast("bigint"), "precision", "recall", "f1",
     )
+
+
+def gain_intervals(judged: DataFrame, label_col: str, old_col: str, new_col: str, seed: int = 42, resamples: int = RESAMPLES) -> DataFrame:
+    """Per label, and over all rows (label NULL), how much more often the new prediction is right, with a 95% interval.
+
+    The interval is that of the gain over resamples of the rows, drawn with replacement.
+    A resample's gain depends only on how many of its rows just one model gets right, so it
+    is drawn from those counts, and the rows themselves are read once.  Without rows there is no result.
+    """
+    old, new = F.col(label_col) == F.col(old_col), F.col(label_col) == F.col(new_col)
+    one_sided = lambda right, wrong: F.count_if(right & ~F.coalesce(wrong, F.lit(False)))
+    counts = judged.where(F.col(label_col).isNotNull()).rollup(label_col).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(old).alias("old"), F.count_if(new).alias("new"),
+        one_sided(new, old).alias("won"), one_sided(old, new).alias("lost"),
+    ).where("n > 0")
+    out = []
+    for label, n, old_right, new_right, won, lost in counts.collect():  # one row per label
+        drawn = np.random.default_rng(seed).multinomial(n, [won / n, lost / n, (n - won - lost) / n], resamples)
+        low, high = (float(x) for x in np.percentile((drawn[:, 0] - drawn[:, 1]) / n, [2.5, 97.5]))
+        verdict = "better" if low > 0 else "worse" if high < 0 else "open"
+        out.append((label, n, old_right / n, new_right / n, new_right / n - old_right / n, low, high, verdict))
+    return judged.sparkSession.createDataFrame(
+        out, f"{label_col} STRING, n_rows BIGINT, old_accuracy DOUBLE, new_accuracy DOUBLE, gain DOUBLE, low DOUBLE, high DOUBLE, verdict STRING"
+    )
