@@ -167,3 +167,16 @@ def test_duplicate_members_match_the_groups(spark, sf0001):
     groups = profiles.duplicate_lyrics_groups(spark, sf0001).collect()
     members = {tuple(r) for r in profiles.duplicate_lyrics_members(spark, sf0001).collect()}
     assert members == {(g.first_row_no, n) for g in groups for n in g.row_nos}
+
+
+def test_tasks_and_fits_follow_from_the_corpus(spark, monkeypatch):
+    from versecraft.ml import training as fitting
+
+    rows = spark.createDataFrame([(["a", "b", "a"],), (["c"],), ([],), (None,)], "stems ARRAY<STRING>")
+    open_settings = TrainConfig(vector_sizes=(8,))
+    found = fitting.sized(open_settings, rows)
+    assert (found.word2vec_partitions, found.parallelism) == (1, fitting.MOST_FITS)
+    monkeypatch.setattr(fitting, "TOKENS_PER_TASK", 2)
+    assert fitting.sized(open_settings, rows).word2vec_partitions == 3
+    assert fitting.sized(open_settings.with_(driver_share=1e-12), rows).parallelism == 1
+    assert fitting.sized(open_settings.with_(word2vec_partitions=5, driver_share=1e-12), rows.limit(0)).word2vec_partitions == 5

@@ -13,7 +13,7 @@ Cross-validation fits the MLlib pipeline once per (grid point, fold) with the
 point's parameter map, records rows scored and accuracy of the held-out fold,
 and drops the fold model; the point with the best mean accuracy (ties to the
 first) is refitted on all training rows.  Fits of different folds and points
-can run concurrently (``parallelism``), as MLlib's own tuning does.
+run concurrently, as many as the driver has room for (``sized``).
 """
 
 from __future__ import annotations
@@ -41,6 +41,10 @@ from versecraft.ml.stages import GenreDecoder, preparation_stages
 from versecraft.operators.split import fold_of, is_train
 
 
+TOKENS_PER_TASK = 5_000_000  # a few minutes of work; each further task costs an exchange of all word vectors
+MOST_FITS = 8
+
+
 @dataclass(frozen=True)
 class TrainConfig:
     """Settings of a training run; the defaults are the genre classifier's standard ones."""
@@ -53,22 +57,41 @@ class TrainConfig:
     step_size: float = 0.025
     word2vec_iterations: int = 1
     max_sentence_length: int = 1000
-    word2vec_partitions: int = 8  # tasks that train on their own rows and are averaged; the same for any corpus
+    word2vec_partitions: int | None = None  # tasks that train on their own rows and are averaged; None: one per TOKENS_PER_TASK
     seed: int = 42
     train_ratio: float = 0.8
     num_folds: int = 5
-    parallelism: int = 2  # fits at once; the driver holds a Word2Vec model for each
+    parallelism: int | None = None  # fits at once; None: as many as have room in driver_share
+    driver_share: float = 0.5  # of the driver's memory, for the word vectors of running fits
     learner: str = "logistic_regression"
 
     def with_(self, **kw) -> "TrainConfig":
         return replace(self, **kw)
 
 
+def sized(cfg: TrainConfig, rows: DataFrame) -> TrainConfig:
+    """The settings, with the numbers left open chosen for the ``stems`` of ``rows``.
+
+    The tasks of a fit, which its result depends on, follow from the corpus alone.  While a
+    fit runs, the driver holds six arrays of vocabulary times vector size: the vectors of
+    words and of their contexts, as they are, as sent to the tasks and as they come back.
+    """
+    if cfg.word2vec_partitions and cfg.parallelism:
+        return cfg
+    found = rows.select(F.explode("stems").alias("stem")).agg(F.count("stem").alias("tokens"), F.approx_count_distinct("stem").alias("words")).first()
+    room = cfg.driver_share * rows.sparkSession.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    fit_bytes = 6 * 4 * max(cfg.vector_sizes) * max(found.words, 1)
+    return cfg.with_(
+        word2vec_partitions=cfg.word2vec_partitions or 1 + found.tokens // TOKENS_PER_TASK,
+        parallelism=cfg.parallelism or min(max(int(room / fit_bytes), 1), MOST_FITS),
+    )
+
+
 def word2vec(cfg: TrainConfig) -> Word2Vec:
     return Word2Vec(
         inputCol="stems", outputCol="features", vectorSize=cfg.vector_sizes[0], minCount=cfg.min_count,
         windowSize=cfg.window_size, stepSize=cfg.step_size, maxIter=cfg.word2vec_iterations,
-        maxSentenceLength=cfg.max_sentence_length, numPartitions=cfg.word2vec_partitions, seed=cfg.seed,
+        maxSentenceLength=cfg.max_sentence_length, numPartitions=cfg.word2vec_partitions or 1, seed=cfg.seed,
     )
 
 
@@ -173,8 +196,7 @@ def train_and_evaluate(
     train = rows.filter(is_train("key", cfg.train_ratio, cfg.seed))
     test = rows.filter(~is_train("key", cfg.train_ratio, cfg.seed))
 
-    *steps, w2v, clf, decoder = build_pipeline(labels, cfg).getStages()
-    prep = PipelineModel(stages=steps)
+    prep = PipelineModel(stages=preparation_stages(labels))
     # Prepared once, written to the shared checkpoint folder (cutting the
     # stemming lineage, so a lost executor re-reads instead of re-stemming),
     # and kept in memory for the fold and refit passes.
@@ -186,9 +208,11 @@ def train_and_evaluate(
     )
     try:
         train_rows = prepared.count()
+        cfg = sized(cfg, prepared)
+        w2v, clf, decoder = build_pipeline(labels, cfg).getStages()[-3:]
         grid = param_grid(w2v, clf, cfg)
         tasks = [(g, f) for g in range(len(grid)) for f in range(cfg.num_folds)]
-        with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=cfg.parallelism) as pool:
             # With one grid point the winner is known up front, so its refit on
             # all training rows runs alongside the fold fits.
             early_refit = pool.submit(fit_on_stems, w2v, clf, prepared, grid[0]) if len(grid) == 1 else None

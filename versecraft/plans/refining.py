@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from versecraft.functions.text import is_blank
 from versecraft.ml.applying import add_vectors, apply_model, fit_on_stems
-from versecraft.ml.training import TrainConfig, labelled_rows, learner, whole_model, word2vec
+from versecraft.ml.training import TrainConfig, labelled_rows, learner, sized, whole_model, word2vec
 from versecraft.operators.components import connected_components
 from versecraft.operators.metrics import accuracy
 from versecraft.operators.near_copies import near_copy_links, word_runs
@@ -61,6 +61,7 @@ def judge_unseen(songs: DataFrame, n_labels: int, cfg: TrainConfig) -> DataFrame
     folds = [r.fold for r in prepared.select("fold").distinct().collect()]
     if len(folds) < 2:
         return None
+    cfg = sized(cfg, prepared)
 
     def judge(fold: int) -> DataFrame:
         model = fit_on_stems(word2vec(cfg), learner(cfg, n_labels), prepared.where(F.col("fold") != fold))
@@ -112,6 +113,7 @@ def train_with_listener_labels(spark: SparkSession, data_dir: str, cfg: TrainCon
     corpus = labelled_rows(build_training_corpus(spark, data_dir)).select("genre", "lyrics", F.lit("corpus").alias("part"))
     rows = corpus.join(tested.select("lyrics").distinct(), "lyrics", "left_anti").select("genre", "lyrics", "part").unionAll(reviewed)
     prepared = prepare_stems(rows).select("part", labels.encode("genre").cast("double").alias("label"), "stems").checkpoint()
+    cfg = sized(cfg, prepared)
 
     out, best = [], None
     for name, parts in (("corpus", ["corpus"]), ("corpus_and_reviews", ["corpus", "review"])):
@@ -137,6 +139,7 @@ def tune_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = GRID,
         "stems", labels.encode("genre").cast("double").alias("label"), is_train("key", cfg.train_ratio, cfg.seed).alias("train"),
         (hash_unit("key", cfg.seed, "judge") < 0.2).alias("judge"), hash_unit("key", cfg.seed, "sample").alias("place"),
     ).checkpoint()
+    cfg = sized(cfg, prepared)
     train, judges = prepared.where("train"), prepared.where("train AND judge")
     grid = [(size, reg, n) for size in cfg.vector_sizes for reg in cfg.reg_params for n in cfg.max_iters]
     at = lambda point: cfg.with_(vector_sizes=point[:1], reg_params=point[1:2], max_iters=point[2:])

@@ -22,6 +22,7 @@ from versecraft.ml.training import (
     TrainingResult,
     grid_rows,
     model_statistics,
+    sized,
     train_and_evaluate,
     word2vec,
 )
@@ -49,15 +50,15 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 
 
 def fit_word_vectors(
-    spark: SparkSession, data_dir: str, vector_size: int = 500, min_count: int = 0, partitions: int = STANDARD_TRAINING.word2vec_partitions
+    spark: SparkSession, data_dir: str, vector_size: int = 500, min_count: int = 0, partitions: int | None = None
 ) -> DataFrame:
     """Skip-gram word vectors fitted on the prepared stems of every corpus text.
 
     Standard settings (window 5, one pass, step 0.025, seed 42, sentences cut at 1000 tokens).
     """
-    stems = corpus_stems(spark, data_dir).select("stems")
+    stems = corpus_stems(spark, data_dir).select("stems").checkpoint()
     cfg = STANDARD_TRAINING.with_(vector_sizes=(vector_size,), min_count=min_count, word2vec_partitions=partitions)
-    model = word2vec(cfg).fit(stems)
+    model = word2vec(sized(cfg, stems)).fit(stems)
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 
 
