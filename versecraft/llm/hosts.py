@@ -82,7 +82,9 @@ def judge_by_host(
 
     ``base_failed`` marks texts of under ``MIN_WORDS`` words or mostly repeated ones.
     ``host_rate`` is the highest of the host's shrunk failure rates; ``kept`` needs a
-    passed base and a host rate of at most ``max_rate``.
+    passed base and a host rate of at most ``max_rate``.  By default a host goes only if most
+    of its documents break the same rule, for then one that passes does so by luck; where
+    all hosts fail about equally often, none goes, and their good documents stay.
 
     Null and empty texts have no words and fail; rows without a host form one host;
     repeated rows each count; an empty table gives no rows; other columns are ignored.
