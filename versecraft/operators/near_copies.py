@@ -8,6 +8,9 @@ compared whole.
 Many near copies of one text would still meet in all pairs.  As only groups of linked texts
 are wanted, each text is first compared with the longest text that has the run.  After that,
 texts are compared only with those of other groups.  No group is ever torn apart.
+
+Lists of runs are much larger in memory than the texts' files, from which Spark guesses what
+is small enough to send whole to every executor.  So the joins ask for a merge (``merged``).
 """
 
 from __future__ import annotations
@@ -39,11 +42,11 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
     sets = named.groupBy("digest").agg(F.min("id").alias("key"), F.any_value("runs").alias("runs")).select(
         "digest", "key", "runs", F.size("runs").alias("n")
     ).checkpoint()
-    equal = named.select("id", "digest").join(sets.select("digest", "key"), "digest").select(F.col("id").alias("a"), F.col("key").alias("b"))
+    equal = named.select("id", "digest").join(merged(sets.select("digest", "key")), "digest").select(F.col("id").alias("a"), F.col("key").alias("b"))
 
     listed = sets.select("key", "n", F.explode("runs").alias("run"))
     spread = listed.groupBy("run").agg(F.count(F.lit(1)).alias("held_by"), F.max(F.struct("n", "key")).alias("longest")).where("held_by > 1")
-    shared = listed.join(spread, "run").checkpoint()
+    shared = listed.join(merged(spread), "run").checkpoint()
     # Runs that no other text has are the rarest of all, so they use up places first.
     own = Window.partitionBy("key")
     rare = shared.withColumn("place", F.row_number().over(own.orderBy("held_by", "run")) + F.col("n") - F.count(F.lit(1)).over(own)).where(
@@ -52,23 +55,28 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
 
     first = _that_are_copies(rare.select("key", F.col("longest.key").alias("other")), sets).checkpoint()
     groups = connected_components(first)
-    grouped = lambda rows: rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+    grouped = lambda rows: rows.join(merged(groups.withColumnRenamed("node", "key")), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
     members = grouped(shared.select("run", "key", "n")).checkpoint()
     places = members.groupBy("run", "component").agg(F.max("n").alias("longest"))
     asked = grouped(rare.drop("longest")).select("run", "key", "n", F.col("component").alias("own"))
-    abroad = asked.join(places, "run").where("component != own AND longest >= n").select("run", "component", "key", "n")
+    abroad = asked.join(merged(places), "run").where("component != own AND longest >= n").select("run", "component", "key", "n")
     others = members.select("run", "component", F.col("key").alias("other"), F.col("n").alias("length"))
-    rest = _that_are_copies(abroad.join(others, ["run", "component"]).where("length >= n").select("key", "other"), sets)
+    rest = _that_are_copies(abroad.join(merged(others), ["run", "component"]).where("length >= n").select("key", "other"), sets)
     return equal.unionAll(first).unionAll(rest)
 
 
+def merged(rows: DataFrame) -> DataFrame:
+    """The rows as a side of a join that passes neither side through the driver."""
+    return rows.hint("merge")
+
+
 def _that_are_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs (key, other) that share 4 in 5 of the runs of one of them, as links."""
     one = sets.select("key", F.col("runs").alias("mine"))
     two = sets.select(F.col("key").alias("other"), "runs")
     shorter = F.least(F.size("mine"), F.size("runs"))
-    return pairs.where("key != other").distinct().join(one, "key").join(two, "other").where(
+    return pairs.where("key != other").distinct().join(merged(one), "key").join(merged(two), "other").where(
         5 * F.size(F.array_intersect("mine", "runs")) >= 4 * shorter
     ).select(F.col("key").alias("a"), F.col("other").alias("b"))

@@ -14,7 +14,7 @@ from versecraft.ml.applying import add_vectors, apply_model, fit_on_stems
 from versecraft.ml.training import TrainConfig, labelled_rows, learner, sized, whole_model, word2vec
 from versecraft.operators.components import connected_components
 from versecraft.operators.metrics import accuracy
-from versecraft.operators.near_copies import near_copy_links, word_runs
+from versecraft.operators.near_copies import merged, near_copy_links, word_runs
 from versecraft.operators.prepare import cleanse_texts, prepare_stems, tokenize_texts
 from versecraft.operators.split import fold_of, hash_unit, is_train
 from versecraft.plans.collection import build_training_corpus
@@ -45,9 +45,9 @@ def split_without_leakage(spark: SparkSession, data_dir: str, ratio: float = 0.8
     )
     copies = near_copy_links(words.select("id", word_runs("words").alias("runs")))
     first = songs.groupBy("artist_name", "track_name").agg(F.min("row_no").alias("b"))  # a join on null names links nothing
-    titles = songs.join(first, ["artist_name", "track_name"]).select(F.col("row_no").alias("a"), "b")
+    titles = songs.join(merged(first), ["artist_name", "track_name"]).select(F.col("row_no").alias("a"), "b")
     groups = connected_components(copies.unionAll(titles)).withColumnsRenamed({"node": "row_no", "component": "group_no"})
-    return songs.join(groups, "row_no", "left").withColumn("group_no", F.coalesce("group_no", "row_no")).select(
+    return songs.join(merged(groups), "row_no", "left").withColumn("group_no", F.coalesce("group_no", "row_no")).select(
         "row_no", "group_no", "label_id", is_train("group_no", ratio, seed).alias("is_train")
     )
 
