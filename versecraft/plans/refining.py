@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from versecraft.functions.text import is_blank
 from versecraft.ml.applying import add_vectors, apply_model, fit_on_stems
 from versecraft.ml.training import TrainConfig, labelled_rows, learner, sized, whole_model, word2vec
+from versecraft.ml.word_vectors import average_pieces, learn_pieces
 from versecraft.operators.components import connected_components
 from versecraft.operators.metrics import accuracy
 from versecraft.operators.near_copies import merged, near_copy_links, word_runs
@@ -62,9 +63,11 @@ def judge_unseen(songs: DataFrame, n_labels: int, cfg: TrainConfig) -> DataFrame
     if len(folds) < 2:
         return None
     cfg = sized(cfg, prepared)
+    pieces = learn_pieces(word2vec(cfg), prepared, "fold", cfg.num_folds)
 
     def judge(fold: int) -> DataFrame:
-        model = fit_on_stems(word2vec(cfg), learner(cfg, n_labels), prepared.where(F.col("fold") != fold))
+        others = F.col("fold") != fold
+        model = fit_on_stems(word2vec(cfg), learner(cfg, n_labels), prepared.where(others), pieces=pieces.where(others))
         scored = apply_model(model, prepared.where(F.col("fold") == fold), ["row_no", "label"])
         return scored.select("row_no", F.col("label").cast("int").alias("label"), vector_to_array("probability").alias("p")).checkpoint()
 
@@ -146,7 +149,8 @@ def tune_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = GRID,
     found: dict[int, tuple[int, float]] = {}
 
     def fit_points(size: int, points: list[int], sample: DataFrame) -> None:
-        words = word2vec(cfg.with_(vector_sizes=(size,))).fit(sample)
+        w2v = word2vec(cfg.with_(vector_sizes=(size,)))
+        words = average_pieces(w2v, learn_pieces(w2v, sample))
         vectors, asked = (add_vectors(part, words, ["label"]).persist() for part in (sample, judges))
         n = vectors.count()
         for i in points:
