@@ -65,6 +65,19 @@ def test_mix_meets_capped_targets(spark):
     assert sorted(rows) == sorted(mixing.plan_mix(docs.repartition(5)).collect())
 
 
+def test_mix_takes_easy_documents_first(spark):
+    # Made-up texts of 1 to 40 words; the weights leave out part of one source and repeat the other.
+    docs = spark.createDataFrame([(i, "w " * (i % 40 + 1), "ab"[i % 2]) for i in range(200)], "doc_id LONG, text STRING, source STRING")
+    rows = mixing.plan_mix(docs, weights=(1, 3)).collect()
+    for source in (0, 1):
+        own = [r for r in rows if r.doc_id % 2 == source]
+        for i in range(max(r.copies for r in own)):
+            turn = sorted((r.positions[i], r.size) for r in own if r.copies > i)
+            assert [size for _, size in turn] == sorted(size for _, size in turn)
+        by_time = sorted((at, r.size) for r in own for at in r.positions)
+        assert len({at for at, _ in by_time}) == len(by_time) and 0 < by_time[0][0] and by_time[-1][0] <= 1
+
+
 def test_mixed_documents_stand_in_training_order(spark):
     docs = table(spark, [(i, "w " * 5) for i in range(60)], lambda i: "a" if i < 50 else "b")
     plan = mixing.plan_mix(docs)

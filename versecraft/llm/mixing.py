@@ -3,7 +3,8 @@
 Every source gets a share of the token budget by its weight, but no more than a
 few passes over what it has.  A source's weight also changes over training time;
 integrating that schedule gives how many of its tokens are due by any time, and
-inverting the integral gives each document its position in training.
+inverting the integral gives each document its position in training.  In each pass over
+a source its easy documents, the short ones, come before the hard ones.
 """
 
 from __future__ import annotations
@@ -62,6 +63,8 @@ def plan_mix(
 
     A source's documents stand in a fixed shuffled order, repeated ``max_passes``
     times; the mix takes those whose middle token comes before the source's target.
+    That decides which documents are taken, not when: each pass runs from the shortest
+    to the longest of those it takes.
     Returns one row per input row: id, size (words), source_size, target, copies,
     taken (copies times size), and positions, the training times in [0, 1] of its
     copies.  Reruns agree, since the order is a hash of id and text size.
@@ -81,12 +84,20 @@ def plan_mix(
     placed = running_totals(rows, "size", ["_shuffled", "doc_id", "size"], ["no_source", "source"])
     placed = placed.drop("total", "rank").join(targets, ["no_source", "source"])
     passes = F.array(*(F.col("before") + F.col("size") / 2 + i * F.col("source_size") for i in range(max_passes)))
-    due = F.transform(F.filter(passes, lambda at: at < F.col("target")), lambda at: _time_due(at / F.col("target"), F.col("ramp")))
-    return placed.withColumn("positions", due).select(
-        "doc_id", "size", "source_size", "target",
-        F.size("positions").alias("copies"),
-        (F.size("positions") * F.col("size")).cast("long").alias("taken"),
-        "positions",
+    whole = F.floor(F.try_divide("target", "source_size"))  # passes that take every document
+    taken = placed.withColumn("copies", F.size(F.filter(passes, lambda at: at < F.col("target")))).withColumn(
+        "_in_last", F.when(F.col("copies") > whole, F.col("size")).otherwise(0)
+    )
+    for size, before in (("size", "_easier"), ("_in_last", "_easier_in_last")):
+        taken = running_totals(taken.drop("before"), size, ["size", "_shuffled", "doc_id", "copies"], ["no_source", "source"])
+        taken = taken.drop("total", "rank").withColumnRenamed("before", before)
+    starts = F.array(*(
+        F.when(i < whole, F.col("_easier")).otherwise(F.col("_easier_in_last")) + F.col("size") / 2 + i * F.col("source_size")
+        for i in range(max_passes)
+    ))
+    due = F.transform(F.slice(starts, 1, F.col("copies")), lambda at: _time_due(F.least(at / F.col("target"), F.lit(1.0)), F.col("ramp")))
+    return taken.withColumn("positions", due).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "positions"
     )
 
 
