@@ -1,6 +1,7 @@
 """Scalar text, date and label expressions on small hand-built rows."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -18,6 +19,24 @@ def one_col(spark, values, expr, kind="string"):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
+def seconds(rows, expression):
+    """The shortest of three runs."""
+    runs = []
+    for _ in range(3):
+        start = time.perf_counter()
+        rows.agg(F.sum(F.length(expression))).collect()
+        runs.append(time.perf_counter() - start)
+    return min(runs)
+
+
+def test_cleansing_takes_no_longer_than_a_few_lower_casings(spark):
+    words = "It's the same old song, (oh, oh) again & again! "
+    rows = spark.range(0, 8000, 1, 8).select(F.concat(F.repeat(F.lit(words), 100), "id").alias("v")).persist()
+    rows.count()
+    assert seconds(rows, T.cleanse("v")) < 3 * seconds(rows, F.lower("v")) + 0.3
+    rows.unpersist()
+
+
 CLEANSE = [
     ("  Don't STOP,  the   music!  ", "Dont STOP the music", ["dont", "stop", "the", "music"], ["dont", "stop", "music"]),
     ("! hello", " hello", ["", "hello"], ["", "hello"]),
