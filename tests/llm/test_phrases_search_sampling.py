@@ -2,10 +2,12 @@
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from versecraft.llm import collocations, lexical_search, weighted_sampling
 
@@ -102,6 +104,22 @@ def test_search_equals_scoring_every_document(spark, docs, block_docs):
     assert lexical_search.search(lexical_search.index_documents(docs.limit(0)), asked).count() == 0
 
 
+def test_counting_terms_takes_no_longer_than_a_few_splits(spark):
+    rows = spark.range(0, 8000, 1, 8).select(F.concat(F.repeat(F.lit("New York, (new) york & 12 more: Ä! "), 150), "id").alias("v")).persist()
+    rows.count()
+
+    def seconds(numbers):
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.agg(F.sum(numbers)).collect()
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    assert seconds(F.regexp_count("v", F.lit(lexical_search.TERM))) < 3 * seconds(F.size(F.split("v", "[ ,]+"))) + 0.3
+    rows.unpersist()
+
+
 def test_questions_in_several_lots_are_all_answered(spark, docs, monkeypatch):
     monkeypatch.setattr(lexical_search, "QUESTIONS_AT_ONCE", 2)
     questions = [(i, f"w{i} gamma") for i in range(5)]

@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from versecraft.session import ship_package
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and digits, and everything beyond ASCII
 TO_TERMS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)
 )
+# ASCII letters and digits, and everything beyond ASCII.  The separators are listed one by one, as
+# Java looks single characters up in a table but tries ranges one after another.
+TERM = "[^" + "".join(f"\\x{b:02X}" for b, to in enumerate(TO_TERMS) if to == 32) + "]+"
 BLOCK_DOCS = 64
 BLOCKS_AT_ONCE = 64  # searched best first
 QUESTIONS_AT_ONCE = 5000  # sent to every task; more are searched in turn
