@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from versecraft.functions.text import is_blank
 from versecraft.ml.applying import add_vectors, apply_model, fit_on_stems
+from versecraft.ml.logistic import fit_learner
 from versecraft.ml.training import TrainConfig, labelled_rows, learner, sized, whole_model, word2vec
 from versecraft.ml.word_vectors import average_pieces, learn_pieces
 from versecraft.operators.components import connected_components
@@ -154,7 +155,7 @@ def tune_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = GRID,
         vectors, asked = (add_vectors(part, words, ["label"]).persist() for part in (sample, judges))
         n = vectors.count()
         for i in points:
-            model = learner(at(grid[i]), len(labels.genres)).fit(vectors)
+            model = fit_learner(learner(at(grid[i]), len(labels.genres)), vectors)
             found[i] = n, accuracy(model.transform(asked), "label", "prediction").first().accuracy or 0.0
         vectors.unpersist()
         asked.unpersist()
