@@ -47,3 +47,9 @@ def test_texts_without_words_and_rare_words(spark, w2v):
     assert set(vectors(average_pieces(w2v, learn_pieces(w2v, rows)))) == {"a", "b", ""}
     rare = w2v.copy({w2v.minCount: 2})
     assert set(vectors(average_pieces(rare, learn_pieces(rare, rows)))) == {"a"}
+
+
+def test_pieces_of_a_fold_are_averaged_at_once(spark, w2v):
+    pieces = learn_pieces(w2v.copy({w2v.numPartitions: 9}), made_up_songs(spark), "fold", 3)
+    assert pieces.count() == pieces.select("fold", "word").distinct().count() == 3 * 7
+    assert pieces.agg(F.sum("n")).first()[0] == 3 * 60 * 21
