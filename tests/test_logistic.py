@@ -41,3 +41,15 @@ def test_few_passes_over_many_rows(rows, monkeypatch):
     monkeypatch.setattr(logistic, "least", lambda loss, *rest: whole(lambda at: passes.append(1) or loss(at), *rest))
     fit_learner(LogisticRegression(regParam=0.01, maxIter=100), rows, few_rows=0)
     assert 2 <= len(passes) <= 40
+
+
+def test_a_first_look_saves_passes_and_changes_no_answer(rows, monkeypatch):
+    lr = LogisticRegression(regParam=0.01, maxIter=200, tol=1e-8)
+    passes, whole = [], logistic.least
+    monkeypatch.setattr(logistic, "least", lambda loss, *rest: whole(lambda at: passes.append(1) or loss(at), *rest))
+    shares = lambda m: np.array(m.transform(rows).select(vector_to_array("probability")).collect())[:, 0]
+    plain = shares(fit_learner(lr, rows, few_rows=0))
+    without = len(passes)
+    monkeypatch.setattr(logistic, "MANY_ROWS", 0)  # all 600 rows are looked at first
+    assert np.abs(shares(fit_learner(lr, rows, few_rows=0)) - plain).max() < 2e-3
+    assert len(passes) - without < without / 2
