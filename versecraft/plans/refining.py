@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from versecraft.functions.text import is_blank
 from versecraft.ml.applying import add_vectors, apply_model, fit_on_stems
 from versecraft.ml.logistic import fit_learner
-from versecraft.ml.training import TrainConfig, labelled_rows, learner, sized, whole_model, word2vec
+from versecraft.ml.training import TrainConfig, labelled_rows, learner, sized, spread, whole_model, word2vec
 from versecraft.ml.word_vectors import average_pieces, learn_pieces
 from versecraft.operators.components import connected_components
 from versecraft.operators.metrics import accuracy
@@ -117,6 +117,7 @@ def train_with_listener_labels(spark: SparkSession, data_dir: str, cfg: TrainCon
     corpus = labelled_rows(build_training_corpus(spark, data_dir)).select("genre", "lyrics", F.lit("corpus").alias("part"))
     rows = corpus.join(tested.select("lyrics").distinct(), "lyrics", "left_anti").select("genre", "lyrics", "part").unionAll(reviewed)
     prepared = prepare_stems(rows).select("part", labels.encode("genre").cast("double").alias("label"), "stems").checkpoint()
+    prepared = spread(prepared).checkpoint()
     cfg = sized(cfg, prepared)
 
     out, best = [], None
@@ -143,14 +144,15 @@ def tune_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = GRID,
         "stems", labels.encode("genre").cast("double").alias("label"), is_train("key", cfg.train_ratio, cfg.seed).alias("train"),
         (hash_unit("key", cfg.seed, "judge") < 0.2).alias("judge"), hash_unit("key", cfg.seed, "sample").alias("place"),
     ).checkpoint()
-    cfg = sized(cfg, prepared)
+    prepared = spread(prepared).checkpoint()
+    given, cfg = cfg, sized(cfg, prepared)
     train, judges = prepared.where("train"), prepared.where("train AND judge")
     grid = [(size, reg, n) for size in cfg.vector_sizes for reg in cfg.reg_params for n in cfg.max_iters]
     at = lambda point: cfg.with_(vector_sizes=point[:1], reg_params=point[1:2], max_iters=point[2:])
     found: dict[int, tuple[int, float]] = {}
 
-    def fit_points(size: int, points: list[int], sample: DataFrame) -> None:
-        w2v = word2vec(cfg.with_(vector_sizes=(size,)))
+    def fit_points(size: int, points: list[int], sample: DataFrame, tasks: int) -> None:
+        w2v = word2vec(cfg.with_(vector_sizes=(size,), word2vec_partitions=tasks))
         words = average_pieces(w2v, learn_pieces(w2v, sample))
         vectors, asked = (add_vectors(part, words, ["label"]).persist() for part in (sample, judges))
         n = vectors.count()
@@ -164,9 +166,10 @@ def tune_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig = GRID,
         ranked = sorted(range(len(grid)), key=lambda i: (-found[i][1] if i in found else 0, i))
         kept = ranked[: max(1, int(points_share * len(grid)))]
         sample = train.where(~F.col("judge") & (F.col("place") < rows_share))
+        tasks = sized(given, sample).word2vec_partitions
         with ThreadPoolExecutor(cfg.parallelism) as pool:
             sizes = {size: [i for i in kept if grid[i][0] == size] for size in cfg.vector_sizes}
-            list(pool.map(lambda s: fit_points(*s, sample), [s for s in sizes.items() if s[1]]))
+            list(pool.map(lambda s: fit_points(*s, sample, tasks), [s for s in sizes.items() if s[1]]))
     best = min(kept, key=lambda i: (-found[i][1], i))
 
     model = fit_on_stems(word2vec(at(grid[best])), learner(at(grid[best]), len(labels.genres)), train)
